@@ -411,3 +411,41 @@ def payment_method_mix(feed: DataFrame) -> DataFrame:
 
 def payment_method_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_method_mix(load_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- strict prototype decoding
+
+# Feed topics whose after images are decoded as the flat prototype records.
+PROTOTYPE_TOPICS = {"customer": "customer", "customer_address": "address", "order": "order"}
+
+
+def strict_record_decode(feed: DataFrame) -> DataFrame:
+    """Decode the after images of customer, address and order records strictly as prototype records.
+
+    One row per record (redeliveries once): whether it was accepted, why
+    not, the unknown fields, and the decoded record as JSON text.
+    """
+    from docweave.sources.files import PROTOTYPE_RECORDS, strict_decode
+
+    env = feedlib.parse_envelopes(feedlib.dedupe_records(feed)).where(
+        F.col("topic").isin(*[TOPIC_PREFIX + t for t in PROTOTYPE_TOPICS]) & (F.col("status") == "ok")
+        & F.col("after").isNotNull()
+    )
+    table = feedlib.table_of_topic(F.col("topic"))
+    parts = []
+    for db_name, record_type in PROTOTYPE_TOPICS.items():
+        d = strict_decode(F.col("after"), PROTOTYPE_RECORDS[record_type])
+        parts.append(env.where(table == db_name).select(
+            "topic", "partition", "offset", F.lit(record_type).alias("record_type"),
+            d["accepted"].alias("accepted"), d["reason"].alias("reason"),
+            d["unknown_fields"].alias("unknown_fields"),
+            F.to_json(d["record"], {"ignoreNullFields": "false"}).alias("record"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def strict_record_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strict_record_decode(load_feed(spark, data_dir))
