@@ -42,6 +42,13 @@ def load_tables(spark: SparkSession, data_dir: str, names=None) -> Tables:
     return Tables({n: load_table(spark, data_dir, n) for n in (names or EXPORTED)})
 
 
+FEED_GLOB = "change_feed*.parquet"
+
+
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured change feed: broker records with binary key and value."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "change_feed"))
+    """The captured change feed: broker records with binary key and value.
+
+    Every ``change_feed*.parquet`` file or folder of ``data_dir`` is read, the
+    same files a feed stream over the folder picks up.
+    """
+    return spark.read.schema(FEED_SCHEMA).parquet(os.path.join(data_dir, FEED_GLOB))

@@ -46,9 +46,7 @@ from docweave.plans.views import (
 from docweave.schema import TABLES, Tables
 from docweave.session import new_work_dir
 from docweave.sources import feed as feedlib
-from docweave.sources.tables import FEED_SCHEMA, load_feed, load_tables
-
-FEED_GLOB = "change_feed*.parquet"
+from docweave.sources.tables import FEED_GLOB, FEED_SCHEMA, load_feed, load_tables
 
 
 def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
