@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 from docweave.schema import TableSpec
 
 
+# Marks a quoted empty field while parsing, so that it can become "" while an unquoted empty field is NULL.
+QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
+
 def csv_load(spark: SparkSession, path: str, spec: TableSpec, multiline: bool = True) -> DataFrame:
     """``COPY table FROM file CSV HEADER``: typed columns bound by position.
 
@@ -21,7 +25,7 @@ def csv_load(spark: SparkSession, path: str, spec: TableSpec, multiline: bool =
     inside text are doubled.  A line that does not fit the declared types
     fails the load.
     """
-    return (
+    raw = (
         spark.read.schema(spec.schema)
         .option("header", "true")
         .option("enforceSchema", "true")
@@ -29,11 +33,18 @@ def csv_load(spark: SparkSession, path: str, spec: TableSpec, multiline: bool =
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", QUOTED_EMPTY)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", str(multiline).lower())
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+    return raw.select(*[
+        (F.when(F.col(c) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)) if isinstance(t, T.StringType)
+         else F.col(c)).alias(c)
+        for c, t in spec.columns
+    ])
 
 
 def json_source(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
