@@ -129,3 +129,91 @@ def table_counts(export: DataFrame | None, feed: DataFrame, name: str) -> DataFr
         F.count(F.when(live_now & ~F.col("_in_export"), 1)).alias("inserted"),
         F.count(F.when(~live_now & F.col("_in_export"), 1)).alias("deleted"),
     ).select(F.lit(spec.db_name).alias("table"), "snapshot_rows", "current_rows", "inserted", "deleted")
+
+
+# ---------------------------------------------------------------- all tables in one pass
+
+def canonical_row(raw: F.Column, table: F.Column) -> F.Column:
+    """A row image re-encoded through its table's declared schema, so equal rows give equal text."""
+    from docweave.functions.documents import JSON_OPTIONS
+
+    out = F.lit(None).cast("string")
+    for spec in TABLES.values():
+        out = F.when(table == spec.db_name,
+                     F.to_json(F.from_json(raw, spec.wire_schema), JSON_OPTIONS)).otherwise(out)
+    return out
+
+
+def export_row_text(df: DataFrame, spec: TableSpec) -> F.Column:
+    """An exported row in the same canonical text as ``canonical_row`` (dates as day numbers)."""
+    from docweave.functions.documents import JSON_OPTIONS
+    from pyspark.sql import types as T
+
+    fields = [(F.unix_date(F.col(c)) if isinstance(t, T.DateType) else F.col(c)).alias(c) for c, t in spec.columns]
+    return F.to_json(F.struct(*fields), JSON_OPTIONS)
+
+
+def last_changes_all(feed: DataFrame) -> DataFrame:
+    """Per (table, pk) of every declared table: changes applied, whether the last one deletes, and the last row.
+
+    One decode of the feed and one aggregation keyed by (table, pk), reduced
+    map-side, for all tables together.
+    """
+    from docweave.sources import feed as feedlib
+
+    env = feedlib.parse_envelopes(feedlib.dedupe_records(feed)).where(
+        (F.col("status") == "ok") & F.col("topic").isin(*[s.topic for s in TABLES.values()]))
+    table = feedlib.table_of_topic(F.col("topic"))
+    keyed = env.select(
+        table.alias("table"), feedlib.pk_of(table, F.coalesce("after", "before")).alias("pk"), "offset",
+        F.struct((F.col("op") == "d").alias("deleted"), F.col("after").alias("after")).alias("r"),
+    ).where(F.col("pk").isNotNull())
+    last = keyed.groupBy("table", "pk").agg(
+        F.max_by("r", "offset").alias("last"), F.count(F.lit(1)).alias("changes"))
+    return last.select("table", "pk", "changes", F.col("last.deleted").alias("deleted"),
+                       F.when(~F.col("last.deleted"), canonical_row(F.col("last.after"), F.col("table"))).alias("row"))
+
+
+def export_rows_all(exports: Tables) -> DataFrame:
+    """(table, pk, row) of every exported table, rows in canonical text."""
+    parts = [df.select(F.lit(TABLES[n].db_name).alias("table"), F.col(TABLES[n].key).alias("pk"),
+                       export_row_text(df, TABLES[n]).alias("start"))
+             for n, df in exports.frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def net_effects_all(exports: Tables, feed: DataFrame) -> DataFrame:
+    """Per changed (table, pk): insert, delete, update or none, and the number of changes."""
+    last = last_changes_all(feed)
+    start = export_rows_all(exports)
+    j = last.join(start, ["table", "pk"], "left")
+    effect = (
+        F.when(F.col("start").isNull() & F.col("row").isNotNull(), F.lit("insert"))
+        .when(F.col("start").isNotNull() & F.col("row").isNull(), F.lit("delete"))
+        .when(F.col("start").isNotNull() & (F.col("start") != F.col("row")), F.lit("update"))
+        .otherwise(F.lit("none"))
+    )
+    return j.select("table", "pk", effect.alias("effect"), "changes")
+
+
+def table_counts_all(exports: Tables, feed: DataFrame) -> DataFrame:
+    """Per declared table: snapshot rows, current rows, inserted keys and deleted keys."""
+    spark = feed.sparkSession
+    last = last_changes_all(feed).select("table", "pk", (~F.col("deleted")).alias("_live"))
+    keys = export_rows_all(exports).select("table", "pk", F.lit(True).alias("_in_export"))
+    j = keys.join(last, ["table", "pk"], "full_outer").withColumn(
+        "_in_export", F.coalesce(F.col("_in_export"), F.lit(False)))
+    live_now = F.coalesce(F.col("_live"), F.col("_in_export"))
+    per = j.groupBy("table").agg(
+        F.count(F.when(F.col("_in_export"), 1)).alias("snapshot_rows"),
+        F.count(F.when(live_now, 1)).alias("current_rows"),
+        F.count(F.when(live_now & ~F.col("_in_export"), 1)).alias("inserted"),
+        F.count(F.when(~live_now & F.col("_in_export"), 1)).alias("deleted"),
+    )
+    names = spark.createDataFrame([(s.db_name,) for s in TABLES.values()], "table string")
+    return names.join(per, "table", "left").select(
+        "table", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                   for c in ("snapshot_rows", "current_rows", "inserted", "deleted")])

@@ -19,9 +19,9 @@ from docweave.operators.state import (
     SNAPSHOT_TIME,
     apply_changes,
     current_table,
-    net_effects,
+    net_effects_all,
     state_as_of,
-    table_counts,
+    table_counts_all,
 )
 from docweave.schema import EXPORTED, TABLES, TOPIC_PREFIX
 from docweave.sources import feed as feedlib
@@ -109,23 +109,13 @@ def _export_or_none(spark, data_dir, name):
 
 
 def current_table_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot and current row counts, inserts and deletes of every table."""
-    feed = load_feed(spark, data_dir)
-    parts = [table_counts(_export_or_none(spark, data_dir, n), feed, n) for n in ALL_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Snapshot and current row counts, inserts and deletes of every table, in one pass over the feed."""
+    return table_counts_all(load_tables(spark, data_dir), load_feed(spark, data_dir))
 
 
 def net_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net effect of the whole feed per changed key."""
-    feed = load_feed(spark, data_dir)
-    parts = [net_effects(_export_or_none(spark, data_dir, n), feed, n) for n in ALL_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Net effect of the whole feed per changed key, in one pass over the feed."""
+    return net_effects_all(load_tables(spark, data_dir), load_feed(spark, data_dir))
 
 
 ORDERS_AS_OF_DEFAULT = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
