@@ -24,16 +24,16 @@ MAX_REMOVED_SHARE = 0.5
 
 def line_key(line: Column) -> Column:
     """Lines are compared without case and surrounding white space; a blank line has no key."""
-    plain = F.lower(F.regexp_replace(line, r"^\s+|\s+$", ""))
+    plain = F.lower(F.btrim(line, F.lit(" \t\r\x0b\x0c\xa0")))
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def spread_lines(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """``line`` keys held by at least ``min_sites`` distinct sites; a null site counts for none."""
-    lines = docs.where(F.col(site).isNotNull()).select(
-        F.col(site).cast("string").alias("site"), F.explode(F.split(text, "\n")).alias("line")
-    )
-    lines = lines.select("site", line_key(F.col("line")).alias("line")).where("line is not null")
+def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """``line`` keys held by at least ``min_sites`` distinct sites; a null site counts for none.
+
+    ``lines`` has the columns ``site`` and ``line``, one row per line of a document.
+    """
+    lines = lines.where("site is not null").select("site", "line")
     sketched = stored(
         lines.groupBy("line")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
@@ -58,14 +58,17 @@ def remove_spread_lines(
     A document keeps its whole text if over half of the characters in its lines
     would go.  Null and empty texts stay as they are, and repeated rows are treated alike.
     """
-    spread = spread_lines(docs, text, site, min_sites)
     # Equal texts lose equal lines, so rows are matched by a hash of key and text:
     # nulls and repeated keys do no harm, and copies of one text are dealt evenly.
     row = F.xxhash64(F.col(key), F.col(text))
+    lines = stored(  # the texts are split once; sketches, exact counts and removal read the keys
+        docs.select(row.alias("row"), F.col(site).cast("string").alias("site"), F.explode(F.split(text, "\n")).alias("line"))
+        .select("row", "site", line_key(F.col("line")).alias("line"))
+        .where("line is not null")
+    )
     held = (
-        docs.select(row.alias("row"), F.explode(F.split(text, "\n")).alias("line"))
-        .select("row", line_key(F.col("line")).alias("line"))
-        .join(spread, "line")
+        lines.select("row", "line")
+        .join(spread_lines(lines, min_sites), "line")
         .groupBy("row")
         .agg(F.collect_set("line").alias("spread"))
     )
