@@ -14,7 +14,6 @@ among all grams of the string.  So the work is dealt out by anchor:
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
