@@ -57,7 +57,8 @@ def current_table(export: DataFrame | None, feed: DataFrame, name: str,
                   with_counts: bool = False) -> DataFrame:
     """One table's current rows after the whole feed."""
     spec = TABLES[name]
-    return apply_changes(export, record_changes(feed, spec), spec, with_counts)
+    # Redelivered copies matter only where changes are counted: the last change is the same with them.
+    return apply_changes(export, record_changes(feed, spec, deduped=not with_counts), spec, with_counts)
 
 
 def current_tables(exports: Tables, feed: DataFrame, names=None) -> Tables:

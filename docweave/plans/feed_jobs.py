@@ -8,6 +8,7 @@ carry no change, and each key's changes apply in offset order.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,13 @@ from docweave.operators.state import (
     state_as_of,
     table_counts_all,
 )
-from docweave.schema import EXPORTED, TABLES, TOPIC_PREFIX
+from docweave.schema import EXPORTED, TABLES, TOPIC_PREFIX, Tables
+from docweave.session import new_work_dir
+from docweave.sinks import append_rows, batch_ids, store_rows
 from docweave.sources import feed as feedlib
-from docweave.sources.snapshot import snapshot_events
-from docweave.sources.tables import load_feed, load_table, load_tables
+from docweave.sources.snapshot import record_events, snapshot_events, snapshot_records
+from docweave.sources.tables import load_feed, load_feed_by_topic, load_table, load_tables
+from docweave.streaming.state import ChangeState
 
 ALL_TABLES = list(TABLES)
 
@@ -37,24 +41,30 @@ def _ms(t: dt.datetime) -> int:
 
 # ---------------------------------------------------------------- decoding
 
-def cdc_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported row as a snapshot read event (op r), one topic per table."""
-    return snapshot_events(load_tables(spark, data_dir))
+def cdc_snapshot_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every exported row as a snapshot read event (op r), written as keyed records, one folder per topic."""
+    path = os.path.join(root or new_work_dir(spark, "snapshot"), "records")
+    snapshot_records(snapshot_events(load_tables(spark, data_dir))).write.mode("overwrite").partitionBy("topic").parquet(path)
+    return record_events(spark.read.parquet(path))
 
 
-def cdc_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signed row changes of the whole feed."""
+def cdc_decode_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Signed row changes of the whole feed; records that are not valid JSON go to the quarantine table."""
+    rejected_feed_records_job(spark, data_dir, root)
     return feedlib.cdc_decode(load_feed(spark, data_dir))
 
 
-def route_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed split by declared table; undeclared topics are left unread."""
-    return feedlib.route_topics(load_feed(spark, data_dir))
+def route_topics_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The feed split by declared table, one folder ``table=<name>`` each; undeclared topics are left unread."""
+    path = os.path.join(root or new_work_dir(spark, "routed"), "topics")
+    routed = feedlib.route_topics(load_feed(spark, data_dir))
+    routed.write.mode("overwrite").partitionBy("table").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)
 
 
-def rejected_feed_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine relation of undecodable records."""
-    return feedlib.rejected_records(load_feed(spark, data_dir))
+def rejected_feed_records_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Undecodable records, appended to the quarantine table once each."""
+    return append_rows(feedlib.rejected_records(load_feed(spark, data_dir)), "quarantine", feedlib.RECORD_ID, root)
 
 
 def duplicate_feed_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +76,11 @@ def compact_feed(feed: DataFrame) -> DataFrame:
     """Log compaction: each (topic, key)'s last record, without keys ending in a tombstone.
 
     ``max_by`` per (topic, key) is reduced map-side, so a key rewritten very
-    often does not load one task with its whole history.
+    often does not load one task with its whole history.  Redelivered copies
+    are identical and need no removal.
     """
     last = (
-        feedlib.dedupe_records(feed)
-        .groupBy("topic", "key")
+        feed.groupBy("topic", "key")
         .agg(F.max_by(F.struct("partition", "offset", "value"), F.col("offset")).alias("r"))
     )
     return last.where(F.col("r.value").isNotNull()).select(
@@ -82,15 +92,27 @@ def compact_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def compacted_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compact_feed(load_feed(spark, data_dir))
+def compacted_feed_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The compacted records, written as a new table; the feed itself is never changed."""
+    return append_rows(compact_feed(load_feed(spark, data_dir)), "compacted_feed", root=root)
 
 
 # ---------------------------------------------------------------- current state
 
-def current_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table after every captured change."""
-    return current_table(load_table(spark, data_dir, "food_order"), load_feed(spark, data_dir), "food_order")
+def current_orders_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Current order rows after the feed.
+
+    The last change of every changed order is kept with its offset, deletes
+    included, so an older change that arrives in a later run cannot revive a
+    deleted order.  The current table is then written as a keyed store.
+    """
+    root = root or new_work_dir(spark, "orders")
+    orders = load_table(spark, data_dir, "food_order")
+    state = ChangeState(spark, root, Tables({"food_order": orders}), ["food_order"])
+    done = batch_ids(spark, state.folder("food_order"))
+    changes = feedlib.record_changes(load_feed(spark, data_dir), TABLES["food_order"], deduped=True)
+    state.write_batch(done[-1] + 1 if done else 0, {"food_order": changes})
+    return store_rows(state.current("food_order"), "food_order", root=root)
 
 
 def current_payment_methods_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,8 +284,9 @@ def audit_log(feed: DataFrame) -> DataFrame:
     )
 
 
-def audit_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_log(load_feed(spark, data_dir))
+def audit_log_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The audit table after appending the feed's entries; entries it holds are neither rewritten nor repeated."""
+    return append_rows(audit_log(load_feed(spark, data_dir)), "audit_log", [*feedlib.RECORD_ID, "column"], root)
 
 
 def late_records(feed: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
@@ -288,9 +311,8 @@ def capture_latency_quantiles(feed: DataFrame, accuracy: int = 10000) -> DataFra
     aggregate combines map-side like any other; ``accuracy`` bounds the
     rank error by 1/accuracy.
     """
-    env = feedlib.parse_envelopes(feedlib.dedupe_records(feed)).where(
-        ~F.col("status").isin("tombstone", "malformed_json")
-    )
+    env = feedlib.parse_envelopes(feed).where(~F.col("status").isin("tombstone", "malformed_json"))
+    env = feedlib.dedupe_records(env.select(*feedlib.RECORD_ID, "capture_ms", "commit_ms"))
     latency = F.col("capture_ms") - F.col("commit_ms")
     q = F.percentile_approx(latency, [0.5, 0.95, 0.99], accuracy)
     return env.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), q.alias("q")).select(
@@ -381,7 +403,7 @@ def sequence_problems(export: DataFrame | None, feed: DataFrame, name: str,
 
 
 def feed_sequence_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = load_feed(spark, data_dir)
+    feed = load_feed_by_topic(spark, data_dir)
     parts = [sequence_problems(_export_or_none(spark, data_dir, n), feed, n) for n in ALL_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -401,41 +423,3 @@ def payment_method_mix(feed: DataFrame) -> DataFrame:
 
 def payment_method_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_method_mix(load_feed(spark, data_dir))
-
-
-# ---------------------------------------------------------------- strict prototype decoding
-
-# Feed topics whose after images are decoded as the flat prototype records.
-PROTOTYPE_TOPICS = {"customer": "customer", "customer_address": "address", "order": "order"}
-
-
-def strict_record_decode(feed: DataFrame) -> DataFrame:
-    """Decode the after images of customer, address and order records strictly as prototype records.
-
-    One row per record (redeliveries once): whether it was accepted, why
-    not, the unknown fields, and the decoded record as JSON text.
-    """
-    from docweave.sources.files import PROTOTYPE_RECORDS, strict_decode
-
-    env = feedlib.parse_envelopes(feedlib.dedupe_records(feed)).where(
-        F.col("topic").isin(*[TOPIC_PREFIX + t for t in PROTOTYPE_TOPICS]) & (F.col("status") == "ok")
-        & F.col("after").isNotNull()
-    )
-    table = feedlib.table_of_topic(F.col("topic"))
-    parts = []
-    for db_name, record_type in PROTOTYPE_TOPICS.items():
-        d = strict_decode(F.col("after"), PROTOTYPE_RECORDS[record_type])
-        parts.append(env.where(table == db_name).select(
-            "topic", "partition", "offset", F.lit(record_type).alias("record_type"),
-            d["accepted"].alias("accepted"), d["reason"].alias("reason"),
-            d["unknown_fields"].alias("unknown_fields"),
-            F.to_json(d["record"], {"ignoreNullFields": "false"}).alias("record"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def strict_record_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strict_record_decode(load_feed(spark, data_dir))

@@ -67,8 +67,8 @@ def rmse(predictions: DataFrame, truth: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- recommendations
 
 def dish_scores(dishes: DataFrame, reviews: DataFrame, prior_weight: float = 5.0) -> DataFrame:
-    """Per dish: a shrunken mean rating (ratings 0..5, pulled towards the global mean)."""
-    valid = reviews.where(F.col("rating").between(0, 5) & F.col("dish_id").isNotNull())
+    """Per dish: a shrunken mean rating (pulled towards the global mean; negative ratings break the schema's rule and don't count)."""
+    valid = reviews.where((F.col("rating") >= 0) & F.col("dish_id").isNotNull())
     global_mean = valid.select(F.avg("rating")).scalar()
     stats = valid.groupBy("dish_id").agg(F.sum("rating").alias("_s"), F.count(F.lit(1)).alias("_n"))
     scored = dishes.where(F.col("restaurant_id").isNotNull()).select("id", "restaurant_id").join(
@@ -85,8 +85,10 @@ def recommend_dishes(customers: DataFrame, dishes: DataFrame, reviews: DataFrame
     there plus dish reviews there) times the dish's shrunken mean rating.
     Within one restaurant the ranking follows the dish score, so the best
     ``k`` unreviewed dishes of a restaurant lie among its top ``k + m``,
-    where ``m`` is how many of its dishes the customer reviewed; only those
-    candidates are joined, and the result equals ranking every dish.
+    where ``m`` is how many of its dishes the customer reviewed.  Each customer's
+    row asks for those positions only, so the join gives just the candidates, dealt
+    out by restaurant and position, and the result equals ranking every dish.
+    Customers without any activity get the best-rated dishes of all.
     """
     scores = dish_scores(dishes, reviews)
     ranked = scores.withColumn(
@@ -104,12 +106,19 @@ def recommend_dishes(customers: DataFrame, dishes: DataFrame, reviews: DataFrame
     activity = activity.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
     totals = activity.groupBy("customer_id").agg(F.sum("_n").alias("_total"))
     affinity = activity.join(totals, "customer_id").withColumn("affinity", F.col("_n") / F.col("_total"))
-    cands = affinity.join(ranked, "restaurant_id").where(F.col("_pos") <= F.col("_m") + F.lit(k))
+    wanted = affinity.withColumn("_pos", F.explode(F.sequence(F.lit(1), (F.col("_m") + k).cast("int"))))
+    cands = wanted.join(ranked, ["restaurant_id", "_pos"])
     cands = cands.join(reviewed, ["customer_id", "dish_id"], "left_anti")
     scored = cands.select("customer_id", "dish_id", "restaurant_id",
                           (F.col("affinity") * F.col("dish_score")).alias("score"))
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), "dish_id")
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    best = scores.orderBy(F.desc("dish_score"), "dish_id").limit(k)
+    best = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("dish_score"), "dish_id")))  # k rows
+    new = customers.select(F.col("id").alias("customer_id")).join(activity, "customer_id", "left_anti")
+    fallback = new.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k)))).join(best, "rank").select(
+        "customer_id", "dish_id", "restaurant_id", F.col("dish_score").alias("score"), "rank")
+    ranks = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranks.unionByName(fallback).select(
         "customer_id", F.col("rank").cast("int").alias("rank"), "dish_id", "restaurant_id",
         F.col("score").cast("double").alias("score"))
 

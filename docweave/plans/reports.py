@@ -15,6 +15,7 @@ from docweave.functions.documents import encode_documents, group_columns
 from docweave.operators.joins import inner_join_flat
 from docweave.operators.state import snapshot_reads
 from docweave.plans.views import restaurant_view, snapshot_tables, RESTAURANT_VIEW_TABLES
+from docweave.sinks import append_rows, store_rows
 from docweave.sources.tables import load_feed, load_table
 
 # ---------------------------------------------------------------- ratings
@@ -360,13 +361,15 @@ def restaurant_profile(restaurants: DataFrame, services: DataFrame, addresses: D
     return group_columns(flat, top, PROFILE_GROUPS, empty_arrays={"reviews": PROFILE_REVIEW})
 
 
-def restaurant_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return restaurant_profile(load_table(spark, data_dir, "restaurant_info"),
-                              load_table(spark, data_dir, "restaurant_service"),
-                              load_table(spark, data_dir, "restaurant_address"))
+def restaurant_profile_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append every profile as a JSON document with explicit nulls; returns the documents of this run."""
+    profiles = restaurant_profile(load_table(spark, data_dir, "restaurant_info"),
+                                  load_table(spark, data_dir, "restaurant_service"),
+                                  load_table(spark, data_dir, "restaurant_address"))
+    return append_rows(profiles, "restaurant_profile", root=root, fmt="json")
 
 
-def restaurant_documents_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restaurant view as JSON documents carrying ``_id`` and ``id``."""
+def restaurant_documents_json_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The restaurant view as JSON documents carrying ``_id`` and ``id``, upserted by ``_id``."""
     view = restaurant_view(snapshot_tables(spark, data_dir, RESTAURANT_VIEW_TABLES))
-    return encode_documents(view, "id")
+    return store_rows(encode_documents(view, "id"), "restaurant_documents", ["_id"], root)

@@ -24,6 +24,7 @@ from docweave.operators.nest import (
 )
 from docweave.operators.state import current_tables, snapshot_reads
 from docweave.schema import Tables
+from docweave.sinks import store_rows
 from docweave.sources.tables import load_feed, load_tables
 
 CUSTOMER_VIEW_TABLES = ["customer_info", "food_order", "customer_address", "reviews_dish",
@@ -101,13 +102,6 @@ def restaurant_view(t: Tables) -> DataFrame:
     return view
 
 
-VIEWS = {
-    "customer": (customer_view, CUSTOMER_VIEW_TABLES),
-    "dish": (dish_view, DISH_VIEW_TABLES),
-    "restaurant": (restaurant_view, RESTAURANT_VIEW_TABLES),
-}
-
-
 def snapshot_tables(spark: SparkSession, data_dir: str, names: list[str]) -> Tables:
     """The exports, plus payment methods from the feed's snapshot reads when asked for."""
     exported = [n for n in names if n != "payment_method"]
@@ -123,19 +117,20 @@ def current_state(spark: SparkSession, data_dir: str, names: list[str]) -> Table
     return current_tables(exports, load_feed(spark, data_dir), names)
 
 
-# Jobs: each reads a data folder and returns the view as a DataFrame.
+# Jobs: each reads a data folder, writes one document per root to the view's store and returns the stored view.
 
-def customer_orders_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_orders_view(snapshot_tables(spark, data_dir, ["customer_info", "food_order"]))
+def customer_orders_view_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    view = customer_orders_view(snapshot_tables(spark, data_dir, ["customer_info", "food_order"]))
+    return store_rows(view, "customer_orders", root=root)
 
 
-def customer_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_view(snapshot_tables(spark, data_dir, CUSTOMER_VIEW_TABLES))
+def customer_view_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_rows(customer_view(snapshot_tables(spark, data_dir, CUSTOMER_VIEW_TABLES)), "customer", root=root)
 
 
-def dish_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dish_view(snapshot_tables(spark, data_dir, DISH_VIEW_TABLES))
+def dish_view_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_rows(dish_view(snapshot_tables(spark, data_dir, DISH_VIEW_TABLES)), "dish", root=root)
 
 
-def restaurant_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return restaurant_view(snapshot_tables(spark, data_dir, RESTAURANT_VIEW_TABLES))
+def restaurant_view_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_rows(restaurant_view(snapshot_tables(spark, data_dir, RESTAURANT_VIEW_TABLES)), "restaurant", root=root)

@@ -1,9 +1,8 @@
-"""Sinks: keyed upserts, appends and a tee to several outputs.
+"""Sinks: keyed stores, append-only tables, and a tee to several outputs.
 
-All writes are plain Parquet or JSON files under a folder the caller
-names.  A keyed store keeps one folder per micro-batch; a replayed batch
-overwrites its own folder, so writes are idempotent, and readers take
-per key the row of the latest batch.
+All writes are plain Parquet or JSON files under a folder the caller names, one
+folder per batch.  A replayed batch overwrites its own folder, so writes are
+idempotent.  Readers of a keyed store take per key the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -14,21 +13,96 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.session import new_work_dir
 
-class UpsertStore:
-    """A keyed table kept as one folder of upserted rows per batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """The completed batches under ``folder``, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    found = [entry.getPath() for entry in files.listStatus(path)]
+    return sorted(
+        int(p.getName().split("=")[1]) for p in found
+        if p.getName().startswith("batch=") and files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    )
+
+
+class KeyedStore:
+    """Rows by key: per key, the latest batch's row or delete marker."""
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ("id",)):
         self.spark, self.folder, self.keys = spark, folder, list(keys)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(os.path.join(self.folder, f"batch={batch_id}"))
+    def write(self, rows: DataFrame, batch_id: int, keys: DataFrame | None = None,
+              present: DataFrame | None = None) -> None:
+        """Upsert ``rows``; of the given ``keys``, those without a row are marked deleted.
+
+        ``present`` may give the keys of ``rows`` where that is cheaper than to build the rows again.
+        """
+        cols = rows.columns
+        out = rows.withColumn("_deleted", F.lit(False))
+        if keys is not None:
+            gone = keys.select(*self.keys).join((rows if present is None else present).select(*self.keys), self.keys, "left_anti")
+            out = out.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+        out.select(*cols, "_deleted").write.mode("overwrite").parquet(os.path.join(self.folder, f"batch={batch_id}"))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the store's content in a new batch and return what is now stored."""
+        done = batch_ids(self.spark, self.folder)
+        self.write(rows, done[-1] + 1 if done else 0, self.read().select(*self.keys) if done else None)
+        return self.read()
 
     def read(self) -> DataFrame:
         log = self.spark.read.parquet(self.folder)
-        cols = [c for c in log.columns if c not in ("batch", *self.keys)]
-        last = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
-        return last.select(*self.keys, *[F.col("r")[c].alias(c) for c in cols])
+        cols = [c for c in log.columns if c not in ("batch", "_deleted", *self.keys)]
+        if len(batch_ids(self.spark, self.folder)) == 1:  # nothing to choose between
+            return log.where(~F.col("_deleted")).drop("batch", "_deleted")
+        last = log.groupBy(*self.keys).agg(F.max_by(F.struct("_deleted", *cols), F.col("batch")).alias("r"))
+        return last.where(~F.col("r._deleted")).select(*self.keys, *[F.col("r")[c].alias(c) for c in cols])
+
+
+class AppendTable:
+    """A table that only grows; with ``keys``, rows whose key it holds are not appended again."""
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), fmt: str = "parquet"):
+        self.spark, self.folder, self.keys, self.fmt = spark, folder, list(keys), fmt
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Append ``rows`` as a new batch.
+
+        Returns the whole table if it has keys, otherwise the batch as stored.
+        JSON documents carry their nulls explicitly.
+        """
+        done = batch_ids(self.spark, self.folder)
+        if done and self.keys:
+            held = self.read(rows.schema).select(*self.keys)
+            rows = rows.join(held, self.keys, "left_anti").select(*rows.columns)
+        path = os.path.join(self.folder, f"batch={done[-1] + 1 if done else 0}")
+        writer = rows.write.mode("overwrite").format(self.fmt)
+        (writer.option("ignoreNullFields", "false") if self.fmt == "json" else writer).save(path)
+        if self.keys:
+            return self.read(rows.schema)
+        return self.spark.read.format(self.fmt).schema(rows.schema).load(path)
+
+    def read(self, schema) -> DataFrame:
+        return self.spark.read.format(self.fmt).schema(schema).load(os.path.join(self.folder, "batch=*"))
+
+
+def store_rows(rows: DataFrame, name: str, keys: Sequence[str] = ("id",), root: str | None = None) -> DataFrame:
+    """Write ``rows`` to the keyed store ``name`` under ``root`` (a new work folder by default) and read them back."""
+    spark = rows.sparkSession
+    store = KeyedStore(spark, os.path.join(root or new_work_dir(spark, name), "store", name), keys)
+    return store.replace(rows).select(*rows.columns)
+
+
+def append_rows(rows: DataFrame, name: str, keys: Sequence[str] = (), root: str | None = None,
+                fmt: str = "parquet") -> DataFrame:
+    """Append ``rows`` to the table ``name`` under ``root`` (a new work folder by default) and read them back."""
+    spark = rows.sparkSession
+    return AppendTable(spark, os.path.join(root or new_work_dir(spark, name), name), keys, fmt).append(rows)
 
 
 def append_batch(folder: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
@@ -54,11 +128,15 @@ def tee(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int],
     return write
 
 
-def console(rows: int = 20) -> Callable[[DataFrame, int], None]:
-    """Print the first ``rows`` rows of each batch on the driver (a debugging sink)."""
+def _print_rows(rows) -> None:
+    for row in rows:
+        print(row[0])
+
+
+def console(column: str) -> Callable[[DataFrame, int], None]:
+    """Print ``column`` of every row to the console of the executor that holds it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        print(f"-- batch {batch_id}")
-        batch.show(rows, truncate=False)
+        batch.select(column).foreachPartition(_print_rows)
 
     return write

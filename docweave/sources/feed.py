@@ -48,6 +48,12 @@ def dedupe_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(RECORD_ID)
 
 
+def dedupe_decoded(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one of the identical copies that share ``keys``; only columns in use are shuffled."""
+    others = [F.first(c).alias(c) for c in rows.columns if c not in keys]
+    return (rows.groupBy(*keys).agg(*others) if others else rows.distinct()).select(*rows.columns)
+
+
 def _is_object(raw: Column) -> Column:
     return raw.isNotNull() & raw.startswith("{")
 
@@ -102,9 +108,8 @@ def route_topics(feed: DataFrame, tables=None) -> DataFrame:
     mapping = F.create_map(*[F.lit(x) for kv in topics.items() for x in kv])
     return (
         feed.where(F.col("topic").isin(*topics))
-        .select(mapping[F.col("topic")].alias("table"), "topic", "partition", "offset", "value")
-        .dropDuplicates(RECORD_ID)
-        .select("table", "partition", "offset", F.col("value").isNull().alias("is_tombstone"))
+        .select(mapping[F.col("topic")].alias("table"), "partition", "offset", F.col("value").isNull().alias("is_tombstone"))
+        .distinct()
     )
 
 
@@ -115,10 +120,8 @@ def relation_for(feed: DataFrame, table: str) -> DataFrame:
 
 def rejected_records(feed: DataFrame) -> DataFrame:
     """The quarantine relation: records that carry no applicable change but are not tombstones."""
-    env = parse_envelopes(dedupe_records(feed))
-    return env.where(~F.col("status").isin("ok", "tombstone")).select(
-        "topic", "partition", "offset", F.col("status").alias("reason"), "raw"
-    )
+    bad = parse_envelopes(feed).where(~F.col("status").isin("ok", "tombstone"))
+    return dedupe_decoded(bad.select(*RECORD_ID, F.col("status").alias("reason"), "raw"), RECORD_ID)
 
 
 def duplicate_records(feed: DataFrame) -> DataFrame:
@@ -135,7 +138,7 @@ def pk_of(table: Column, image: Column) -> Column:
     return (
         F.when(table.isin(*RESTAURANT_KEYED), F.get_json_object(image, "$.restaurant_id"))
         .otherwise(F.get_json_object(image, "$.id"))
-        .cast("bigint")
+        .try_cast("bigint")
     )
 
 
@@ -145,8 +148,7 @@ def decode_changes(feed: DataFrame, deduped: bool = False) -> DataFrame:
     r/c give ``+I`` (after), u gives ``-U`` (before) then ``+U`` (after), d
     gives ``-D`` (before).  ``row`` holds the image as raw JSON text.
     """
-    records = feed if deduped else dedupe_records(feed)
-    env = parse_envelopes(records).where(F.col("status") == "ok")
+    env = parse_envelopes(feed).where(F.col("status") == "ok")
 
     def img(i, kind, sign, col):
         return F.struct(F.lit(i).alias("image"), F.lit(kind).alias("kind"),
@@ -158,12 +160,14 @@ def decode_changes(feed: DataFrame, deduped: bool = False) -> DataFrame:
         .otherwise(F.array(img(0, "-D", -1, F.col("before"))))
     )
     table = table_of_topic(F.col("topic"))
-    return (
+    decoded = (
         env.select("topic", "partition", "offset", "op", "commit_ms", "capture_ms", "timestamp",
                    F.inline(images))
         .withColumn("table", table)
         .withColumn("pk", pk_of(F.col("table"), F.col("row")))
     )
+    # Copies go after decoding, so that only the columns in use are shuffled.
+    return decoded if deduped else dedupe_decoded(decoded, [*RECORD_ID, "image"])
 
 
 def cdc_decode(feed: DataFrame) -> DataFrame:
@@ -195,14 +199,12 @@ def record_changes(feed: DataFrame, spec: TableSpec, deduped: bool = False) -> D
     (NULL for deletes).
     """
     records = relation_for(feed, spec.db_name)
-    if not deduped:
-        records = dedupe_records(records)
     env = parse_envelopes(records).where(F.col("status") == "ok")
     key_field = "restaurant_id" if spec.name in RESTAURANT_KEYED else "id"
     image = F.coalesce(F.col("after"), F.col("before"))
     row = typed_row(F.col("after"), spec)
-    return env.select(
-        F.get_json_object(image, f"$.{key_field}").cast("bigint").alias("pk"),
+    changes = env.select(
+        F.get_json_object(image, f"$.{key_field}").try_cast("bigint").alias("pk"),
         F.col("partition").alias("_partition"),
         F.col("offset").alias("_offset"),
         F.col("op").alias("_op"),
@@ -214,6 +216,7 @@ def record_changes(feed: DataFrame, spec: TableSpec, deduped: bool = False) -> D
         F.col("after").alias("_after"),
         *[row[c].alias(c) for c in spec.column_names],
     )
+    return changes if deduped else dedupe_decoded(changes, ["_partition", "_offset"])
 
 
 def spec_for(name: str) -> TableSpec:

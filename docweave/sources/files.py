@@ -115,3 +115,21 @@ def strict_decode(text: Column, schema: T.StructType) -> Column:
         unknown.alias("unknown_fields"),
         F.when(reason.isNull(), record).alias("record"),
     )
+
+
+def decode_prototype_records(records: DataFrame) -> DataFrame:
+    """Verdict on each flat JSON record (``type``, ``id``, ``value``), by its type's declared fields.
+
+    Accepted records carry all declared fields as JSON text; rejected ones name the reason.
+    """
+    record_type = F.col("type")
+    verdict = F.lit(None)
+    for name, schema in PROTOTYPE_RECORDS.items():
+        d = strict_decode(F.col("value"), schema)
+        result = F.struct(
+            F.when(d["accepted"], "accepted").otherwise("rejected").alias("verdict"), d["reason"].alias("reason"),
+            F.when(F.size(d["unknown_fields"]) > 0, d["unknown_fields"]).alias("unknown_fields"),
+            F.to_json(d["record"], {"ignoreNullFields": "false"}).alias("record"),
+        )
+        verdict = F.when(record_type == name, result).otherwise(verdict)
+    return records.select("type", "id", verdict.alias("v")).select("type", "id", "v.*")

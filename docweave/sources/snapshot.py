@@ -46,9 +46,18 @@ def snapshot_records(events: DataFrame) -> DataFrame:
     key_field = F.when(F.col("topic").endswith(".restaurant_service") | F.col("topic").endswith(".restaurant_address"),
                        F.lit("restaurant_id")).otherwise(F.lit("id"))
     key = F.to_json(F.map_from_arrays(F.array(key_field), F.array(F.col("pk"))))
+    now = F.unix_millis(F.current_timestamp()).cast("string")
     envelope = F.concat(
-        F.lit('{"before":null,"after":'), F.col("after"), F.lit(',"op":"r"}')
+        F.lit('{"before":null,"after":'), F.col("after"), F.lit(',"source":{"snapshot":"true","ts_ms":'), now,
+        F.lit('},"op":"r","ts_ms":'), now, F.lit("}"),
     )
     return events.select(
         key.cast("binary").alias("key"), envelope.cast("binary").alias("value"), "topic",
     )
+
+
+def record_events(records: DataFrame) -> DataFrame:
+    """Snapshot events as read back from their records."""
+    value = F.from_json(F.col("value").cast("string"), "before string, after string, op string")
+    pk = F.regexp_extract(F.col("key").cast("string"), r"-?\d+", 0).cast("bigint")
+    return records.select("topic", pk.alias("pk"), value.alias("e")).select("topic", "pk", "e.op", "e.before", "e.after")

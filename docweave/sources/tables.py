@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from docweave.schema import EXPORTED, TABLES, Tables
+from docweave.session import new_work_dir
 
 FEED_SCHEMA = T.StructType(
     [
@@ -52,3 +53,13 @@ def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     same files a feed stream over the folder picks up.
     """
     return spark.read.schema(FEED_SCHEMA).parquet(os.path.join(data_dir, FEED_GLOB))
+
+
+def load_feed_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed from a copy split by topic, for jobs that need many of its tables.
+
+    The feed is read once; each table then reads the files of its own topic only.
+    """
+    path = new_work_dir(spark, "feed")
+    load_feed(spark, data_dir).write.partitionBy("topic").parquet(path)
+    return spark.read.schema(FEED_SCHEMA).parquet(path)

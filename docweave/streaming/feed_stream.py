@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.session import new_work_dir
-from docweave.sinks import UpsertStore
+from docweave.sinks import KeyedStore
 from docweave.sources import feed as feedlib
 from docweave.streaming.maintain import feed_stream
 
@@ -61,7 +61,7 @@ def new_orders(stream: DataFrame) -> DataFrame:
 
 def run_aggregate(spark: SparkSession, stream_df: DataFrame, keys: list[str], root: str) -> DataFrame:
     """Run a streaming aggregate in update mode into a keyed store until caught up; return the store."""
-    store = UpsertStore(spark, os.path.join(root, "store"), keys)
+    store = KeyedStore(spark, os.path.join(root, "store"), keys)
     q = (stream_df.writeStream.outputMode("update").foreachBatch(store.write)
          .option("checkpointLocation", os.path.join(root, "checkpoint"))
          .trigger(availableNow=True).start())

@@ -25,15 +25,17 @@ batch.  Readers take, per key, the document of the latest batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.documents import JSON_OPTIONS
-from docweave.operators.state import apply_last_changes, current_tables
+from docweave.operators.state import current_tables
 from docweave.plans.views import (
     CUSTOMER_VIEW_TABLES,
     DISH_VIEW_TABLES,
@@ -45,8 +47,10 @@ from docweave.plans.views import (
 )
 from docweave.schema import TABLES, Tables
 from docweave.session import new_work_dir
+from docweave.sinks import KeyedStore, batch_ids
 from docweave.sources import feed as feedlib
-from docweave.sources.tables import FEED_GLOB, FEED_SCHEMA, load_feed, load_tables
+from docweave.sources.tables import FEED_GLOB, FEED_SCHEMA, load_feed, load_feed_by_topic, load_tables
+from docweave.streaming.state import ChangeState
 
 
 def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -148,15 +152,27 @@ RESTAURANT = ViewDeps(
 VIEW_DEPS = {v.name: v for v in (CUSTOMER, CUSTOMER_ORDERS, DISH, RESTAURANT)}
 
 
-def affected_keys(deps: ViewDeps, changes: dict[str, DataFrame], current: Tables) -> DataFrame:
-    """Root keys (column ``id``) whose documents a batch of changes can alter."""
+# What a view shows of a changed lookup row, where that is not the whole row.
+EMBEDDED = {("customer", "dish"): ("name",), ("customer", "restaurant_info"): ("name",)}
+
+
+def affected_keys(deps: ViewDeps, changes: dict[str, DataFrame], current: Tables, visible_only: bool = False) -> DataFrame:
+    """Root keys (column ``id``) whose documents a batch of changes can alter.
+
+    With ``visible_only``, updates of a lookup row count only if they alter a column that the view shows.
+    """
     parts = [changes[deps.root].select(F.col("pk").alias("id"))]
     for child, fk in deps.children:
         c = changes[child]
-        parts.append(c.select(F.get_json_object("_before", f"$.{fk}").cast("bigint").alias("id")))
-        parts.append(c.select(F.get_json_object("_after", f"$.{fk}").cast("bigint").alias("id")))
+        parts.append(c.select(F.get_json_object("_before", f"$.{fk}").try_cast("bigint").alias("id")))
+        parts.append(c.select(F.get_json_object("_after", f"$.{fk}").try_cast("bigint").alias("id")))
     for lookup, via, via_col, out_col in deps.lookups:
-        changed = changes[lookup].select("pk")
+        changed = changes[lookup]
+        shown = EMBEDDED.get((deps.name, lookup)) if visible_only else None
+        if shown:
+            altered = [~F.get_json_object("_before", f"$.{c}").eqNullSafe(F.get_json_object("_after", f"$.{c}")) for c in shown]
+            changed = changed.where((F.col("_op") != "u") | reduce(lambda a, b: a | b, altered))
+        changed = changed.select("pk")
         parts.append(_semi(current[via], via_col, changed).select(F.col(out_col).alias("id")))
     out = parts[0]
     for p in parts[1:]:
@@ -164,6 +180,9 @@ def affected_keys(deps: ViewDeps, changes: dict[str, DataFrame], current: Tables
     return out.where(F.col("id").isNotNull()).distinct()
 
 
+BOOTSTRAP_BATCH = -1
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
@@ -171,70 +190,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-class ChangeState:
-    """Per-table change state: the export plus one folder of last changes per batch."""
-
-    def __init__(self, spark: SparkSession, root: str, exports: Tables, names: list[str]):
-        self.spark, self.root, self.exports, self.names = spark, root, exports, names
-
-    def folder(self, name: str) -> str:
-        return os.path.join(self.root, "state", name)
-
-    def write_batch(self, batch_id: int, changes: dict[str, DataFrame]) -> None:
-        for name in self.names:
-            spec = TABLES[name]
-            last = changes[name].where(F.col("pk").isNotNull()).groupBy("pk").agg(
-                F.max_by(F.struct("_offset", "_deleted", *spec.column_names), F.col("_offset")).alias("r"))
-            (last.select("pk", "r.*").write.mode("overwrite")
-             .parquet(os.path.join(self.folder(name), f"batch={batch_id}")))
-
-    def current(self, name: str) -> DataFrame:
-        spec = TABLES[name]
-        export = self.exports[name] if name in self.exports else None
-        folder = self.folder(name)
-        if not path_exists(self.spark, folder):
-            return export if export is not None else self.spark.createDataFrame([], spec.schema)
-        log = self.spark.read.parquet(folder)
-        last = log.groupBy("pk").agg(
-            F.max_by(F.struct("_deleted", *spec.column_names), F.col("_offset")).alias("last"))
-        return apply_last_changes(export, last, spec)
-
-    def tables(self) -> Tables:
-        return Tables({n: self.current(n) for n in self.names})
-
-
-class DocumentStore:
-    """Documents of one view: per key, the latest batch's document or delete marker."""
-
-    def __init__(self, spark: SparkSession, root: str, view: str):
-        self.spark, self.folder = spark, os.path.join(root, "store", view)
-
-    def write(self, batch_id: int, docs: DataFrame, keys: DataFrame | None = None) -> None:
-        rows = docs.withColumn("_deleted", F.lit(False))
-        if keys is not None:
-            gone = keys.join(docs.select(F.col("id").alias("_doc")), keys["id"] == F.col("_doc"), "left_anti")
-            markers = gone.select(
-                *[(F.col("id") if c == "id" else F.lit(None).cast(docs.schema[c].dataType)).alias(c)
-                  for c in docs.columns],
-                F.lit(True).alias("_deleted"),
-            )
-            rows = rows.unionByName(markers)
-        rows.write.mode("overwrite").parquet(os.path.join(self.folder, f"batch={batch_id}"))
-
-    def has_batch(self, batch_id: int) -> bool:
-        return path_exists(self.spark, os.path.join(self.folder, f"batch={batch_id}", "_SUCCESS"))
-
-    def read(self) -> DataFrame:
-        log = self.spark.read.parquet(self.folder)
-        cols = [c for c in log.columns if c not in ("batch", "_deleted", "id")]
-        last = log.groupBy("id").agg(
-            F.max_by(F.struct("_deleted", *cols), F.col("batch")).alias("d"))
-        return last.where(~F.col("d._deleted")).select("id", *[F.col("d")[c].alias(c) for c in cols])
-
-
-BOOTSTRAP_BATCH = -1
-
-
 class ViewMaintenance:
     """Keeps a set of views current from micro-batches of the change feed."""
 
@@ -243,17 +198,26 @@ class ViewMaintenance:
         self.spark, self.root, self.views = spark, root, views
         self.state = ChangeState(spark, root, exports, names)
         self.names = names
-        self.stores = {v.name: DocumentStore(spark, root, v.name) for v in views}
+        self.rebuilt = path_exists(spark, os.path.join(root, "position", "_SUCCESS"))
+        self.stores = {v.name: KeyedStore(spark, os.path.join(root, "store", v.name)) for v in views}
 
     def bootstrap(self) -> None:
         """Store every view as of the exports, once per work folder."""
         for v in self.views:
             store = self.stores[v.name]
-            if not store.has_batch(BOOTSTRAP_BATCH):
-                store.write(BOOTSTRAP_BATCH, v.build(self.state.tables()))
+            if BOOTSTRAP_BATCH not in batch_ids(self.spark, store.folder):
+                store.write(v.build(self.state.tables()), BOOTSTRAP_BATCH)
+
+    def unread(self, records: DataFrame) -> DataFrame:
+        """Records from the position on that a rebuild has reached; all records without a rebuild."""
+        if not self.rebuilt:
+            return records
+        position = self.spark.read.parquet(os.path.join(self.root, "position"))
+        joined = records.join(position, ["topic", "partition"], "left")
+        return joined.where(F.coalesce(F.col("offset") >= F.col("position"), F.lit(True))).select(*records.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = feedlib.dedupe_records(batch).persist()
+        records = feedlib.dedupe_records(self.unread(batch)).persist()
         env = feedlib.parse_envelopes(records)
         (env.where(~F.col("status").isin("ok", "tombstone"))
          .select("topic", "partition", "offset", F.col("status").alias("reason"), "raw")
@@ -262,9 +226,9 @@ class ViewMaintenance:
         self.state.write_batch(batch_id, changes)
         current = self.state.tables()
         for v in self.views:
-            keys = affected_keys(v, changes, current).persist()
-            docs = v.build(v.cut(current, keys))
-            self.stores[v.name].write(batch_id, docs, keys)
+            keys = affected_keys(v, changes, current, visible_only=True).persist()
+            cut = v.cut(current, keys)
+            self.stores[v.name].write(v.build(cut), batch_id, keys, present=cut[v.root].select("id"))
             keys.unpersist()
         records.unpersist()
 
@@ -335,8 +299,7 @@ def all_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_changes(feed: DataFrame, names: list[str]) -> dict[str, DataFrame]:
     """Each table's valid change records of a whole feed, redeliveries once."""
-    records = feedlib.dedupe_records(feed)
-    return {n: feedlib.record_changes(records, TABLES[n], deduped=True) for n in names}
+    return {n: feedlib.record_changes(feed, TABLES[n]) for n in names}
 
 
 def affected_view_keys(exports: Tables, feed: DataFrame) -> DataFrame:
@@ -352,7 +315,7 @@ def affected_view_keys(exports: Tables, feed: DataFrame) -> DataFrame:
 
 
 def affected_view_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return affected_view_keys(load_tables(spark, data_dir), load_feed(spark, data_dir))
+    return affected_view_keys(load_tables(spark, data_dir), load_feed_by_topic(spark, data_dir))
 
 
 def view_changelog(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
@@ -377,17 +340,13 @@ def view_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           restaurant_view(current_tables(exports, feed, RESTAURANT_VIEW_TABLES)))
 
 
-VIEW_BUILDERS = {"customer": (customer_view, CUSTOMER_VIEW_TABLES), "dish": (dish_view, DISH_VIEW_TABLES),
-                 "restaurant": (restaurant_view, RESTAURANT_VIEW_TABLES)}
-
-
 def view_statistics(view: str, df: DataFrame) -> DataFrame:
     """Per array column: documents, NULL arrays and total elements, in one pass over the view."""
     arrays = [f.name for f in df.schema.fields if f.dataType.typeName() == "array"]
     aggs = [F.count(F.lit(1)).alias("documents")]
     for a in arrays:
         aggs += [F.count(F.when(F.col(a).isNull(), 1)).alias(f"{a}__nulls"),
-                 F.coalesce(F.sum(F.size(a)).cast("bigint"), F.lit(0)).alias(f"{a}__elements")]
+                 F.coalesce(F.sum(F.array_size(a)).cast("bigint"), F.lit(0)).alias(f"{a}__elements")]
     totals = df.agg(*aggs)
     per = F.array(*[F.struct(F.lit(a).alias("array_column"), F.col(f"{a}__nulls").alias("null_arrays"),
                              F.col(f"{a}__elements").alias("elements")) for a in arrays])
@@ -395,28 +354,65 @@ def view_statistics(view: str, df: DataFrame) -> DataFrame:
         "view", "array_column", "documents", "null_arrays", "elements")
 
 
-def rebuild_all_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Cold start: rebuild the three stores from the exports plus the whole feed.
+def feed_position(feed: DataFrame, cut: dt.datetime | None) -> DataFrame:
+    """(topic, partition, position): the first offset captured at or after ``cut``, or the end."""
+    first = F.min(F.when(F.col("timestamp") >= F.lit(cut), F.col("offset"))) if cut else F.lit(None)
+    return feed.groupBy("topic", "partition").agg(F.coalesce(first, F.max("offset") + 1).alias("position"))
+
 
-    The documents replace each store under ``root``; the feed position the
-    rebuild reflects (last offset per topic and partition) is recorded next
-    to them.  Returns per-view, per-array statistics of the rebuilt stores.
+def rebuild_views(spark: SparkSession, data_dir: str, root: str | None = None,
+                  cut: dt.datetime | None = None) -> ViewMaintenance:
+    """Cold start: table state and the three view stores from the exports and the feed up to a position.
+
+    Everything is written in the stream's own layout under ``root``, a folder that
+    holds no store yet, and the position last: it marks the rebuild as complete.
+    ``maintain_views`` with the same ``root`` then continues from there.
     """
     root = root or new_work_dir(spark, "rebuild")
-    exports = load_tables(spark, data_dir)
-    feed = load_feed(spark, data_dir)
-    current = current_tables(exports, feed)
-    out = None
-    for name, (build, _) in VIEW_BUILDERS.items():
-        docs = build(current)
-        path = os.path.join(root, "store", name)
-        docs.write.mode("overwrite").parquet(path)
-        stats = view_statistics(name, spark.read.parquet(path))
-        out = stats if out is None else out.unionByName(stats)
-    (feed.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-     .write.mode("overwrite").parquet(os.path.join(root, "position")))
-    return out
+    if path_exists(spark, os.path.join(root, "store")):
+        raise ValueError(f"{root} already holds view stores; rebuild into a new folder and switch over to it")
+    maintenance = ViewMaintenance(spark, root, load_tables(spark, data_dir), [CUSTOMER, DISH, RESTAURANT])
+    feed = load_feed_by_topic(spark, data_dir)
+    position = feed_position(feed, cut)
+    before = feed.join(position, ["topic", "partition"]).where("offset < position").select(*feed.columns)
+    maintenance.state.write_batch(BOOTSTRAP_BATCH, batch_changes(before, maintenance.names))
+    maintenance.bootstrap()
+    position.write.parquet(os.path.join(root, "position"))
+    return maintenance
+
+
+def rebuild_all_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the three stores from the exports plus the whole feed; returns per-array statistics."""
+    stores = rebuild_views(spark, data_dir, root).stores
+    parts = [view_statistics(name, store.read()) for name, store in stores.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def rebuild_all_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_all_views(spark, data_dir)
+
+
+HANDOVER_CUT = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def cold_start_handover(spark: SparkSession, data_dir: str, root: str | None = None,
+                        cut: dt.datetime = HANDOVER_CUT) -> DataFrame:
+    """Rebuild the stores up to ``cut`` and let the stream continue from there.
+
+    One row per document (view, id, doc); ``changed`` tells whether the stream
+    made the document or altered it after the rebuild.
+    """
+    root = root or new_work_dir(spark, "handover")
+    rebuild_views(spark, data_dir, root, cut)
+    stores = maintain_views(spark, data_dir, ["customer", "dish", "restaurant"], root)
+    parts = []
+    for name, df in stores.items():
+        rebuilt = spark.read.parquet(os.path.join(root, "store", name, f"batch={BOOTSTRAP_BATCH}")).select(*df.columns)
+        old = as_json_documents(name, rebuilt).select("id", F.col("doc").alias("old"))
+        joined = as_json_documents(name, df).join(old, "id", "left")
+        parts.append(joined.select("view", "id", "doc", (~F.col("doc").eqNullSafe(F.col("old"))).alias("changed")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def cold_start_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cold_start_handover(spark, data_dir)

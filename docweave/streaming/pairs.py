@@ -52,18 +52,18 @@ def address_pairs(stream: DataFrame, band: dt.timedelta = BAND) -> DataFrame:
 
 
 def customer_address_pairs(spark: SparkSession, data_dir: str, root: str | None = None,
-                           print_documents: bool = False) -> DataFrame:
+                           print_documents: bool = True) -> DataFrame:
     """Run the pairing stream until caught up, appending pair documents; return the pairs.
 
     Each pair is appended as a JSON document ``{customer, addresses}``;
-    with ``print_documents`` the documents are also shown on the console.
+    with ``print_documents`` every document is also printed by the executors.
     """
     use_rocksdb_state(spark)
     root = root or new_work_dir(spark, "pairs")
     out = os.path.join(root, "pairs")
     sinks = [append_batch(out)]
     if print_documents:
-        sinks.append(lambda b, i: console()(b.select("document"), i))
+        sinks.append(console("document"))
     q = (address_pairs(feed_stream(spark, data_dir)).writeStream.foreachBatch(tee(*sinks))
          .option("checkpointLocation", os.path.join(root, "checkpoint"))
          .trigger(availableNow=True).start())

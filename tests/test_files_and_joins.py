@@ -88,7 +88,7 @@ def test_rating_prediction_beats_the_mean(spark, sf01):
 
 def test_recommendations_equal_ranking_every_dish(spark):
     # Made-up customers, dishes, reviews and orders.
-    customers = spark.createDataFrame([(1,), (2,)], "id long")
+    customers = spark.createDataFrame([(1,), (2,), (3,)], "id long")
     dishes = spark.createDataFrame([(i, 100 + i % 2) for i in range(1, 30)], "id long, restaurant_id long") \
         .select("id", "restaurant_id")
     reviews = spark.createDataFrame(
@@ -111,6 +111,8 @@ def test_recommendations_equal_ranking_every_dish(spark):
                  if activity.get((c, rest)) and (c, d) not in reviewed]
         best = [d for _, d in sorted(cands)[:3]]
         assert [got[(c, i)] for i in (1, 2, 3)] == best
+    # Customer 3 has no history and gets the best-rated dishes.
+    assert [got[(3, i)] for i in (1, 2, 3)] == [d for _, d in sorted((-s, d) for d, (_, s) in scores.items())[:3]]
 
 
 def test_quantiles_within_rank_error(spark, sf01):
