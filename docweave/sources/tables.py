@@ -55,6 +55,21 @@ def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(os.path.join(data_dir, FEED_GLOB))
 
 
+def feed_stream(spark: SparkSession, data_dir: str | None = None, transport: str = "parquet", **options) -> DataFrame:
+    """The change feed as an unbounded stream of broker records, read from its beginning.
+
+    With ``data_dir``, its ``change_feed*`` files of the format ``transport`` are
+    read.  Without it, ``transport`` is a source that needs no path and has the
+    same columns, such as ``feed_stream(spark, transport="kafka",
+    subscribePattern="postgres.public.*", startingOffsets="earliest",
+    **{"kafka.bootstrap.servers": ...})``.
+    """
+    reader = spark.readStream.format(transport).options(**options)
+    if data_dir is None:
+        return reader.load().select(*FEED_SCHEMA.names)
+    return reader.schema(FEED_SCHEMA).load(os.path.join(data_dir, f"change_feed*.{transport}"))
+
+
 def load_feed_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed from a copy split by topic, for jobs that need many of its tables.
 

@@ -49,18 +49,10 @@ from docweave.schema import TABLES, Tables
 from docweave.session import new_work_dir
 from docweave.sinks import KeyedStore, batch_ids
 from docweave.sources import feed as feedlib
-from docweave.sources.tables import FEED_GLOB, FEED_SCHEMA, load_feed, load_feed_by_topic, load_tables
+from docweave.sources.tables import feed_stream, load_feed, load_feed_by_topic, load_tables
 from docweave.streaming.state import ChangeState
 
 
-def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed files of ``data_dir`` as an unbounded stream, read from the earliest file."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(os.path.join(data_dir, FEED_GLOB))
-
-
 def _semi(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
     k = keys.select(F.col(keys.columns[0]).alias("_key"))
     return df.join(k, df[col] == k["_key"], "left_semi")
@@ -244,9 +236,10 @@ class ViewMaintenance:
 
 
 def maintain_views(spark: SparkSession, data_dir: str, views: list[str], root: str | None = None,
-                   max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
-    """Run view maintenance over the feed files of ``data_dir`` until caught up; return the stores.
+                   max_files_per_trigger: int | None = None, feed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Run view maintenance over a feed until caught up; return the stores.
 
+    ``feed`` is a stream of broker records, by default the feed files of ``data_dir``.
     Running it again with the same ``root`` resumes from the saved progress.
     """
     root = root or new_work_dir(spark, "views")
@@ -254,7 +247,9 @@ def maintain_views(spark: SparkSession, data_dir: str, views: list[str], root: s
     needed = sorted({t for d in deps for t in d.tables if TABLES[t].exported})
     m = ViewMaintenance(spark, root, load_tables(spark, data_dir, needed), deps)
     m.bootstrap()
-    q = m.run(feed_stream(spark, data_dir, max_files_per_trigger))
+    if feed is None:
+        feed = feed_stream(spark, data_dir, **({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
+    q = m.run(feed)
     q.awaitTermination()
     return {v: m.stores[v].read() for v in views}
 

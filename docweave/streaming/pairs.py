@@ -21,10 +21,18 @@ from docweave.schema import TABLES
 from docweave.session import new_work_dir
 from docweave.sinks import append_batch, console, tee
 from docweave.sources import feed as feedlib
-from docweave.streaming.feed_stream import use_rocksdb_state
-from docweave.streaming.maintain import feed_stream
+from docweave.sources.tables import feed_stream
 
 BAND = dt.timedelta(days=30)
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session names another provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB)
 
 
 def _records(stream: DataFrame, table: str, prefix: str) -> DataFrame:
