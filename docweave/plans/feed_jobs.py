@@ -218,10 +218,10 @@ def child_moves(feed: DataFrame) -> DataFrame:
         "*", table.alias("table"), column.alias("column")
     )
     def parent(image):
-        value = F.lit(None)
+        value = F.lit(None).cast("string")
         for c in sorted(set(PARENT_COLUMNS.values())):
             value = F.when(F.col("column") == c, F.get_json_object(image, f"$.{c}")).otherwise(value)
-        return value.cast("bigint")
+        return value.try_cast("bigint")
 
     old, new = parent(F.col("before")), parent(F.col("after"))
     return env.select(
@@ -336,8 +336,8 @@ def ingredient_multiset(bridge: DataFrame, feed: DataFrame, bucket_size: int = D
     start = bridge.select("dish_id", "ingredient_id", F.lit(-1).cast("long").alias("_seq"),
                           F.lit(1).alias("_sign"))
     changes = feedlib.decode_changes(feedlib.relation_for(feed, "dish_ingredient")).select(
-        F.get_json_object("row", "$.dish_id").cast("bigint").alias("dish_id"),
-        F.get_json_object("row", "$.ingredient_id").cast("bigint").alias("ingredient_id"),
+        F.get_json_object("row", "$.dish_id").try_cast("bigint").alias("dish_id"),
+        F.get_json_object("row", "$.ingredient_id").try_cast("bigint").alias("ingredient_id"),
         (F.col("offset") * 2 + F.col("image")).alias("_seq"),
         F.col("sign").alias("_sign"),
     )
@@ -376,7 +376,7 @@ def sequence_problems(export: DataFrame | None, feed: DataFrame, name: str,
     key_field = "restaurant_id" if spec.name in feedlib.RESTAURANT_KEYED else "id"
     wire = spec.wire_schema
     steps = env.select(
-        F.get_json_object(F.coalesce("after", "before"), f"$.{key_field}").cast("bigint").alias("pk"),
+        F.get_json_object(F.coalesce("after", "before"), f"$.{key_field}").try_cast("bigint").alias("pk"),
         "topic", "partition", "offset", "op",
         F.from_json("before", wire).alias("_before"),
         F.struct((F.col("op") != "d").alias("exists"), F.from_json("after", wire).alias("row")).alias("_state"),
