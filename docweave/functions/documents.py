@@ -12,11 +12,6 @@ from pyspark.sql import types as T
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def row_struct(*cols: str | Column) -> Column:
-    """``ROW(a, b, ...)``: a struct that is non-NULL even when all its fields are NULL."""
-    return F.struct(*cols)
-
-
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Give columns and nested fields the target's names and types, by position.
 

@@ -141,8 +141,6 @@ TABLES: dict[str, TableSpec] = {
 }
 
 EXPORTED = [s.name for s in TABLES.values() if s.exported]
-BY_DB_NAME = {s.db_name: s for s in TABLES.values()}
-BY_TOPIC = {s.topic: s for s in TABLES.values()}
 
 
 @dataclass(frozen=True)
@@ -225,10 +223,6 @@ def _domain_rules() -> tuple[DomainRule, ...]:
 DOMAIN_RULES = _domain_rules()
 
 
-def table_for_topic(topic: str) -> TableSpec | None:
-    return BY_TOPIC.get(topic)
-
-
 @dataclass(frozen=True)
 class Tables:
     """A set of source-table DataFrames keyed by export name."""

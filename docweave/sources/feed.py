@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docweave.schema import BY_DB_NAME, TABLES, TOPIC_PREFIX, TableSpec
+from docweave.schema import TABLES, TOPIC_PREFIX, TableSpec
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -217,8 +217,3 @@ def record_changes(feed: DataFrame, spec: TableSpec, deduped: bool = False) -> D
         *[row[c].alias(c) for c in spec.column_names],
     )
     return changes if deduped else dedupe_decoded(changes, ["_partition", "_offset"])
-
-
-def spec_for(name: str) -> TableSpec:
-    """Look a table up by export name or database name."""
-    return TABLES.get(name) or BY_DB_NAME[name]

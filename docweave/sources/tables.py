@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from docweave.functions.documents import conform_to_schema
 from docweave.schema import EXPORTED, TABLES, Tables
 from docweave.session import new_work_dir
 
@@ -34,8 +35,8 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One exported table with its declared column order and types."""
     spec = TABLES[name]
-    df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*[df[c].cast(t).alias(c) for c, t in spec.columns])
+    rows = spark.read.parquet(table_path(data_dir, name)).select(*spec.column_names)
+    return conform_to_schema(rows, spec.schema)
 
 
 def load_tables(spark: SparkSession, data_dir: str, names=None) -> Tables:
