@@ -80,7 +80,8 @@ def repeated_starts(fragments: list[bytes], counts: np.ndarray, length: int = LE
     sizes = np.array([len(f) for f in fragments])
     begins = np.r_[0, np.cumsum(sizes + 1)]
     order = suffix_array(text)
-    group = np.cumsum(common_prefixes(text, order, 2 * length) < length)
+    # A fragment's strings share an anchor, so it is shorter than two of them.
+    group = np.cumsum(common_prefixes(text, order, 2 * length, END[0]) < length)
     owner = np.repeat(np.arange(len(fragments)), sizes + 1)
     place = np.arange(len(text)) - begins[owner]
     weight = np.where(place + length <= sizes[owner], counts[owner], 0)

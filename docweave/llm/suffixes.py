@@ -166,18 +166,21 @@ def suffix_array(text: np.ndarray, limit: int = 50_000_000) -> np.ndarray:
     return induce(text, small, seeds, limit)
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+def common_prefixes(text: np.ndarray, order: np.ndarray, most: int, end: int = -1) -> np.ndarray:
     """Length of the prefix that each suffix in ``order`` shares with the one before it.
 
     Lengths are exact up to ``most`` where a comparison begins; a suffix whose
     pair is preceded by equal characters takes its length, less one, from there.
+    A new comparison begins behind each character ``end``, so between two of them
+    that are at most ``most`` apart, every length that doesn't reach over the second is exact.
     """
     n = len(text)
     before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
     here = np.arange(n)
     carried = (here > 0) & (before > 0)
-    carried[carried] = text[here[carried] - 1] == text[before[carried] - 1]
+    previous = text[here[carried] - 1]
+    carried[carried] = (previous == text[before[carried] - 1]) & (previous != end)
     shared = np.zeros(n, np.int64)
     open_, at = np.flatnonzero(~carried & (before >= 0)), 0
     while len(open_) and at < most:

@@ -2,10 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 
-from docweave.llm.passages import remove_repeats
+from docweave.llm.passages import remove_repeats, repeated_starts
 from docweave.llm.suffixes import common_prefixes, suffix_array
 from tests.llm.rows import ODD, documents, sentence
 
@@ -27,6 +28,16 @@ def test_suffix_arrays_equal_sorted_suffixes():
         assert common_prefixes(data, order, 1_000).tolist() == lengths
 
 
+def test_near_copies_are_found_in_every_order():
+    text = sentence(random.Random(3), 200).encode()[:640]
+    versions = [text[:at] + b"#" + text[at + 1 :] for at in (60, 600)] + [text]
+    strings = Counter(v[i : i + 400] for v in versions for i in range(len(v) - 399))
+    for fragments in permutations(versions):
+        for fragment, found in zip(fragments, repeated_starts(list(fragments), np.ones(3, np.int64))):
+            starts = [i for a, b in found for i in range(a, b)]
+            assert starts == [i for i in range(len(fragment) - 399) if strings[fragment[i : i + 400]] > 1]
+
+
 def expected_result(texts, length=400):
     data = [(t or "").encode() for t in texts]
     strings = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
