@@ -17,9 +17,11 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 # Five standard errors of a sketch: a line outside this band is surely on its side.
 BAND = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
-# A document that consists mostly of spread lines is a copy, not a page with a
-# frame around its text.  It is left whole for document deduplication.
-MAX_REMOVED_SHARE = 0.5
+# A copied text consists of spread lines too, but they follow each other as in the
+# other copies.  It is left whole for document deduplication.  A short page with a
+# large frame is no copy: its own text stands between the lines of the frame.
+MIN_COPIED_SHARE = 0.8
+MIN_SAME_ORDER_SHARE = 0.5
 
 
 def line_key(line: Column) -> Column:
@@ -50,35 +52,62 @@ def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return stored(sketched.where(~near).select("line").unionByName(exact.select("line")))
 
 
+def same_order_rows(lines: DataFrame) -> DataFrame:
+    """``row`` of every text whose lines are mostly followed by the same line in another text.
+
+    ``lines`` has the columns ``row``, ``at``, ``line`` and ``chars``.  The last line
+    counts only if it is the only one.
+    """
+    texts = lines.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("at", "line", "chars"))).alias("lines"))
+    first = F.slice("lines", 1, F.greatest(F.size("lines") - 1, F.lit(1)))
+    following = F.slice("lines", 2, F.size("lines"))
+    pair = F.zip_with(first, following, lambda a, b: F.struct(F.xxhash64(a["line"], b["line"]).alias("pair"), a["chars"].alias("chars")))
+    pairs = stored(texts.select("row", F.inline(pair)))
+    repeated = pairs.groupBy("pair").agg((F.min("row") != F.max("row")).alias("repeated")).where("repeated")
+    share = F.sum(F.when(F.col("repeated"), F.col("chars")).otherwise(0)) / F.sum("chars")
+    return pairs.join(repeated, "pair", "left").groupBy("row").agg(share.alias("share")).where(F.col("share") >= MIN_SAME_ORDER_SHARE).select("row")
+
+
 def remove_spread_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = MIN_SITES
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``; rows, order of lines and other columns stay.
 
-    A document keeps its whole text if over half of the characters in its lines
-    would go.  Null and empty texts stay as they are, and repeated rows are treated alike.
+    A document keeps its whole text if it is a copy: nearly all of it consists of
+    spread lines, and most of these follow each other in another document as well.
+    Null and empty texts stay as they are, and repeated rows are treated alike.
     """
     # Equal texts lose equal lines, so rows are matched by a hash of key and text:
     # nulls and repeated keys do no harm, and copies of one text are dealt evenly.
     row = F.xxhash64(F.col(key), F.col(text))
+    texts = docs.select(
+        row.alias("row"),
+        F.col(site).cast("string").alias("site"),
+        F.length(text).alias("whole"),
+        F.posexplode(F.split(text, "\n")).alias("at", "line"),
+    )
     lines = stored(  # the texts are split once; sketches, exact counts and removal read the keys
-        docs.select(row.alias("row"), F.col(site).cast("string").alias("site"), F.explode(F.split(text, "\n")).alias("line"))
-        .select("row", "site", line_key(F.col("line")).alias("line"))
+        texts.select("row", "site", "whole", "at", F.length("line").alias("chars"), line_key(F.col("line")).alias("line"))
         .where("line is not null")
     )
-    held = (
-        lines.select("row", "line")
+    held = stored(
+        lines.select("row", "line", "chars", "whole")
         .join(spread_lines(lines, min_sites), "line")
         .groupBy("row")
-        .agg(F.collect_set("line").alias("spread"))
+        .agg(
+            F.collect_set("line").alias("spread"),
+            (F.sum(F.col("chars") + 1) >= MIN_COPIED_SHARE * F.max("whole")).alias("nearly_all"),
+        )
     )
+    in_question = lines.join(held.where("nearly_all").select("row"), "row", "left_semi")
+    held = held.join(same_order_rows(in_question).withColumn("same_order", F.lit(True)), "row", "left")
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_held.spread", line_key(x)), F.lit(False)))
     cleaned = F.array_join(kept, "\n")
-    mostly_spread = F.length(cleaned) < (1 - MAX_REMOVED_SHARE) * F.length(text)
+    copied = F.col("_held.same_order") & (F.length(cleaned) <= (1 - MIN_COPIED_SHARE) * F.length(text))
     own = [F.col(f"_docs.`{c}`") for c in docs.columns if c != text]
     joined = docs.alias("_docs").join(held.alias("_held"), row == F.col("_held.row"), "left")
-    new = F.when(F.col("_held.row").isNull() | mostly_spread, F.col(f"_docs.{text}")).otherwise(cleaned)
+    new = F.when(F.col("_held.row").isNull() | F.coalesce(copied, F.lit(False)), F.col(f"_docs.{text}")).otherwise(cleaned)
     return joined.select(*own, new.alias(text)).select(*docs.columns)
 
 

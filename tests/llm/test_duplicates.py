@@ -103,6 +103,18 @@ def test_lines_on_many_sites_leave(spark):
     assert remove_spread_lines(docs.limit(0)).count() == 0
 
 
+def test_short_pages_lose_their_frame_and_copies_stay(spark):
+    rng = random.Random(6)
+    top, foot = sentence(rng, 12), sentence(rng, 12)
+    pages = [f"{top}\n{sentence(rng, 3)}\n{foot}" for _ in range(12)]
+    article = [sentence(rng, 12) for _ in range(10)]
+    copies = ["\n".join([*article[:i], sentence(rng, 12), *article[i + 1 :]]) if i < 10 else "\n".join(article) for i in range(14)]
+    docs = documents(spark, pages + copies)
+    got = {r.doc_id: r.text for r in remove_spread_lines(docs).collect()}
+    assert [got[i] for i in range(12)] == [p.split("\n")[1] for p in pages]
+    assert [got[12 + i] for i in range(14)] == copies
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     rng = random.Random(5)
     items = [sentence(rng, n) for n in (8, 20, 60, 60)]
