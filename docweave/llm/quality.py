@@ -16,15 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docweave.llm.tables import corpus_table, map_batches
 
-# From so many bytes on, a natural text's ratio lies between these limits.
+# From so many bytes on, a natural text's ratio lies between the first and the last limit.
 # Below 200 bytes the format's own header hides the signal, so nothing is rejected.
+# The middle limit replaces the first where most bytes are ASCII: it lies between base64
+# (1.20, 1.25, 1.30 and 1.33 at the end of each band from 400 bytes on) and prose in Latin
+# letters (1.32, 1.47, 1.65 and 1.99 at its start).  Chinese shrinks as little as base64 does.
 RATIO_BANDS = (
-    (10_000, 1.5, 6.0),
-    (3_000, 1.4, 5.0),
-    (1_000, 1.2, 4.0),
-    (400, 1.1, 3.4),
-    (200, 1.0, 3.0),
+    (10_000, 1.5, 1.5, 6.0),
+    (3_000, 1.4, 1.5, 5.0),
+    (1_000, 1.2, 1.4, 4.0),
+    (600, 1.1, 1.28, 3.4),
+    (400, 1.1, 1.22, 3.4),
+    (200, 1.0, 1.0, 3.0),
 )
+NOT_ASCII = bytes(range(128, 256))
 CHUNK_BYTES = 2_048
 MAX_BAD_CHUNK_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
@@ -49,9 +54,11 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
-def in_band(n_bytes: int, ratio: float) -> bool:
-    for least, low, high in RATIO_BANDS:
-        if n_bytes >= least:
+def in_band(data: bytes, ratio: float) -> bool:
+    for least, low, low_ascii, high in RATIO_BANDS:
+        if len(data) >= least:
+            if low <= ratio < low_ascii:
+                return 2 * len(data.translate(None, NOT_ASCII)) <= len(data)
             return low <= ratio <= high
     return True
 
@@ -70,7 +77,7 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     ratio = len(data) / len(compressor.compress(data)) if data else 0.0
     chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
-    bad = sum(len(c) for c in chunks if not in_band(len(c), len(c) / len(compressor.compress(c))))
+    bad = sum(len(c) for c in chunks if not in_band(c, len(c) / len(compressor.compress(c))))
     share = bad / len(data) if data else 0.0
     return (
         len(words),
@@ -81,7 +88,7 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
         failed,
         ratio,
         share,
-        not failed and in_band(len(data), ratio) and share <= MAX_BAD_CHUNK_SHARE,
+        not failed and in_band(data, ratio) and share <= MAX_BAD_CHUNK_SHARE,
     )
 
 

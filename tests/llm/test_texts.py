@@ -1,5 +1,6 @@
 """Quality rules, token counts, encoding and language identification."""
 
+import base64
 import os
 import random
 from itertools import product
@@ -50,6 +51,28 @@ def test_noise_and_repetition_leave_and_columns_stay(spark):
     assert keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_encoded_data_leaves_and_chinese_stays(spark):
+    rng = random.Random(5)
+
+    def encoded(size):  # made up: random bytes in base64, in lines of 76 characters
+        return base64.encodebytes(rng.randbytes(size * 3 // 4)).decode()
+
+    chinese = (
+        "春天来了,公园里的花都开了。早上,很多老人在湖边散步,孩子们在草地上放风筝。我和妹妹坐在长椅上,一边吃面包,一"
+        "边看鸭子在水里游来游去。中午的时候,太阳很大,我们就到附近的小饭馆吃面条。老板是四川人,他做的菜很辣,可是味道"
+        "非常好。吃完饭以后,我们去书店买了两本小说和一张地图。妹妹喜欢历史,她常常问我古代的人怎么生活、怎么旅行。我告"
+        "诉她,那时候没有火车,也没有飞机,人们只能骑马或者坐船。晚上回到家,妈妈已经准备好了晚饭,爸爸在客厅里看新闻。"
+        "外面开始下雨,雨点打在窗户上,声音很轻。我打开新买的书,读了几页就睡着了。第二天早上,天气变冷了,我穿上厚外套"
+        "去上班。地铁里人很多,大家都低头看手机。公司最近接到一个重要的项目,经理希望我们在月底以前完成设计,所以每个人"
+        "都很忙。虽然工作辛苦,但是同事之间互相帮助,气氛一直不错。下班后,我给朋友打了电话,约好周末一起去爬山。"
+    )
+    junk = [encoded(n) for n in (800, 950, 1_500, 2_704, 2_950, 20_000)]
+    junk.append(f"{sentence(rng, 370)}\n{encoded(7_200)}{sentence(rng, 370)}")
+    spaced = chinese.replace("。", "。 ").replace(",", ", ")  # white space, as the rules count words
+    docs = documents(spark, [*junk, spaced, spaced[:200], sentence(rng, 2_000) + encoded(2_000)])
+    assert [r.doc_id for r in keep_good_documents(docs).sort("doc_id").collect()] == [7, 8, 9]
+
+
 def test_word_counts_equal_the_best_of_all_segmentations():
     rng = random.Random(3)
     pieces = {"".join(rng.choices("ab▁", k=rng.randint(1, 4))): -rng.random() * 9 for _ in range(25)}
