@@ -6,6 +6,8 @@ most k apart (a diagonal is the document position minus the item position).
 Bands of 2k+1 or more diagonals overlap by half, so one of them holds all shared
 q-grams of a match.  Bands that reach the bound are verified by an alignment
 that stays inside the band.
+
+Items too short for that are found as exact copies that fill whole lines or sentences.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from docweave.llm.tables import corpus_table, map_batches
 
 Q = 10
 MAX_EDIT_SHARE = 0.08
-MIN_CHARS = 25  # shorter items, compared without punctuation, say nothing about a leak
+MIN_CHARS = 25  # shorter items also stand in clean texts, so they must fill whole lines or sentences
 BLOCK_CHARS = 2_000_000  # of items searched for in one pass over the documents
 PIECE_CHARS = 2_000_000  # of documents compared at a time
 NOT_WORD = re.compile(r"[\W_]+")
+SENTENCE_END = re.compile(r"[\r\n。！？｡]|[.!?…][\"'”’»)\]]*(?=\s|$)")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 TABLE_BITS = 22
 
@@ -126,8 +129,9 @@ class BenchmarkBlock:
         for i, start in zip(item[enough].tolist(), (band * self.stride[item] - (1 << 20))[enough].tolist()):
             yield i, start
 
-    def search(self, texts: list[str]) -> list[list[tuple]]:
+    def search(self, texts: list[str | None]) -> list[list[tuple]]:
         """For each text the (item id, edits) found in it, the fewest edits of each item."""
+        texts = [plain(t) for t in texts]
         found: list[dict] = [{} for _ in texts]
         start = 0
         while start < len(texts):  # texts are searched together, but never cut
@@ -153,12 +157,45 @@ class BenchmarkBlock:
         return [[(self.ids[i], e) for i, e in sorted(hits.items())] for hits in found]
 
 
-def benchmark_blocks(items: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[BenchmarkBlock]:
-    """Blocks of at most ``BLOCK_CHARS`` characters (or one item); null and short items are left out."""
+@dataclass
+class ShortItems:
+    """Ids of benchmark items of less than ``MIN_CHARS`` characters by their text."""
+
+    ids: dict[str, list]
+
+    def search(self, texts: list[str | None]) -> list[list[tuple]]:
+        """For each text the (item id, 0) of the items that fill one or more whole lines or sentences."""
+        found = []
+        for text in texts:
+            parts = [p for p in map(plain, SENTENCE_END.split(text or "")) if p]
+            hits = set()
+            for i, run in enumerate(parts):
+                following = i + 1
+                while len(run) < MIN_CHARS:
+                    if run in self.ids:
+                        hits.add(run)
+                    if following == len(parts):
+                        break
+                    run = f"{run} {parts[following]}"
+                    following += 1
+            found.append([(x, 0) for hit in sorted(hits) for x in self.ids[hit]])
+        return found
+
+
+def benchmark_blocks(items: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[BenchmarkBlock | ShortItems]:
+    """Blocks of at most ``BLOCK_CHARS`` characters (or one item); null items and those without a word are left out."""
     ids, texts, size = [], [], 0
+    short: dict[str, list] = {}
+    short_size = 0
     for row in items.select(key, text).toLocalIterator():
         item = plain(row[1])
         if len(item) < MIN_CHARS:
+            if item:
+                short.setdefault(item, []).append(row[0])
+                short_size += len(item)
+            if short_size > BLOCK_CHARS:
+                yield ShortItems(short)
+                short, short_size = {}, 0
             continue
         if texts and size + len(item) > BLOCK_CHARS:
             yield BenchmarkBlock(ids, texts)
@@ -168,6 +205,8 @@ def benchmark_blocks(items: DataFrame, key: str = "item_id", text: str = "text")
         size += len(item)
     if texts:
         yield BenchmarkBlock(ids, texts)
+    if short:
+        yield ShortItems(short)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,7 +222,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
         shared = spark.sparkContext.broadcast(block)
 
         def search(rows: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
-            hits = shared.value.search([plain(t.as_py()) for t in rows.column(1)])
+            hits = shared.value.search(rows.column(1).to_pylist())
             row = pa.array([i for i, h in enumerate(hits) for _ in h], pa.int64())
             flat = [x for h in hits for x in h]
             return pa.RecordBatch.from_arrays(
@@ -205,7 +244,7 @@ def drop_leaked_documents(docs: DataFrame, items: DataFrame, text: str = "text")
 
         def keep(rows: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
             texts = rows.column(rows.schema.get_field_index(text))
-            hits = shared.value.search([plain(t.as_py()) for t in texts])
+            hits = shared.value.search(texts.to_pylist())
             return rows.filter(pa.array([not h for h in hits], pa.bool_()))
 
         docs = map_batches(docs, keep, docs.schema)

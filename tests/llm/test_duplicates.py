@@ -137,3 +137,19 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in got}
     assert find_leaks(docs, table.limit(0)).count() == 0 and drop_leaked_documents(docs.limit(0), table).count() == 0
+
+
+def test_short_benchmark_items_must_fill_lines_or_sentences(spark):
+    items = ["日本の首都はどこですか？", "Who wrote Emma? Name her.", "Is 3.5 odd?", "...", "Is 3.5 odd?"]
+    table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    texts = [
+        *ODD,
+        "次の問い。日本の首都はどこですか？東京です。",
+        "Quiz:\nwho wrote Emma?\nName her!\nAnswer",
+        'They ask: no. "Is 3.5 odd?" It is not.',
+        "I know who wrote Emma. Name her dog. She said is 3.5 odd? 彼は日本の首都はどこですかと聞いた。",
+    ]
+    docs, n = documents(spark, texts), len(ODD)
+    got = sorted((r.doc_id, r.item_id, r.edits) for r in find_leaks(docs, table).collect())
+    assert got == [(n, 0, 0), (n + 1, 1, 0), (n + 2, 2, 0), (n + 2, 4, 0)]
+    assert {r.doc_id for r in drop_leaked_documents(docs, table).collect()} == {*range(n), n + 3}
