@@ -8,33 +8,60 @@ idempotent.  Readers of a keyed store take per key the row of the latest batch.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docweave.session import new_work_dir
 
 
-def batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """The completed batches under ``folder``, on any file system Hadoop can reach."""
+BATCH, FOLD = "batch=", "batch=fold-"
+
+
+def batch_ids(spark: SparkSession, folder: str, kind: str = BATCH) -> list[int]:
+    """The completed batches (or folds) under ``folder``, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(path):
         return []
-    found = [entry.getPath() for entry in files.listStatus(path)]
-    return sorted(
-        int(p.getName().split("=")[1]) for p in found
-        if p.getName().startswith("batch=") and files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-    )
+    found = [(p, re.fullmatch(rf"{kind}(-?\d+)", p.getName())) for p in (entry.getPath() for entry in files.listStatus(path))]
+    return sorted(int(m[1]) for p, m in found if m and files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def complete_folders(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """The latest complete fold under ``folder`` and the complete batches after it, oldest first.
+
+    A folder counts once its writer has marked it complete, which is a single step.  So a reader
+    sees either all batches or the fold that stands for them, also while a fold runs or after
+    one was interrupted.
+    """
+    folds = batch_ids(spark, folder, FOLD)
+    last = folds[-1] if folds else None
+    batches = [i for i in batch_ids(spark, folder) if (last is None or i > last) and (before is None or i < before)]
+    return [os.path.join(folder, f"{FOLD}{last}")] * bool(folds) + [os.path.join(folder, f"{BATCH}{i}") for i in batches]
 
 
 class KeyedStore:
-    """Rows by key: per key, the latest batch's row or delete marker."""
+    """Rows by key: per key, the latest batch's row or delete marker.
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ("id",)):
-        self.spark, self.folder, self.keys = spark, folder, list(keys)
+    With ``partitions``, each batch is split by the first key (a whole number) modulo that number, so
+    that a lookup opens only the files that can hold its keys.  ``schema`` is that of the rows; it is needed to read a store that may be empty.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ("id",), partitions: int = 0,
+                 schema: T.StructType | None = None):
+        self.spark, self.folder, self.keys, self.partitions = spark, folder, list(keys), partitions
+        self.schema = schema
+        self.written: set[int] = set()  # batches whose folders this object has made
 
     def write(self, rows: DataFrame, batch_id: int, keys: DataFrame | None = None,
               present: DataFrame | None = None) -> None:
@@ -47,7 +74,15 @@ class KeyedStore:
         if keys is not None:
             gone = keys.select(*self.keys).join((rows if present is None else present).select(*self.keys), self.keys, "left_anti")
             out = out.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
-        out.select(*cols, "_deleted").write.mode("overwrite").parquet(os.path.join(self.folder, f"batch={batch_id}"))
+        self._save(out.select(*cols, "_deleted", F.lit(batch_id).cast("long").alias("_batch")), f"batch={batch_id}")
+        self.written.add(batch_id)
+
+    def _save(self, rows: DataFrame, name: str) -> None:
+        path = os.path.join(self.folder, name)
+        if not self.partitions:
+            return rows.write.mode("overwrite").parquet(path)
+        placed = rows.withColumn("_part", F.pmod(F.col(self.keys[0]), F.lit(self.partitions)).cast("int"))
+        placed.hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the store's content in a new batch and return what is now stored."""
@@ -55,14 +90,40 @@ class KeyedStore:
         self.write(rows, done[-1] + 1 if done else 0, self.read().select(*self.keys) if done else None)
         return self.read()
 
-    def read(self) -> DataFrame:
-        log = self.spark.read.parquet(self.folder)
-        cols = [c for c in log.columns if c not in ("batch", "_deleted", *self.keys)]
-        if len(batch_ids(self.spark, self.folder)) == 1:  # nothing to choose between
-            return log.where(~F.col("_deleted")).drop("batch", "_deleted")
-        last = log.groupBy(*self.keys).agg(F.max_by(F.struct("_deleted", *cols), F.col("batch")).alias("r"))
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The live rows, by default of the whole store."""
+        folders = complete_folders(self.spark, self.folder) if folders is None else folders
+        reader = self.spark.read
+        if self.schema is not None:
+            kept = [T.StructField("_deleted", T.BooleanType()), T.StructField("_batch", T.LongType())]
+            reader = reader.schema(T.StructType([*self.schema, *kept, *[T.StructField("_part", T.IntegerType())] * bool(self.partitions)]))
+            if not folders:
+                return self.spark.createDataFrame([], self.schema)
+        log = reader.option("basePath", self.folder).parquet(*folders).drop("_part", "batch")
+        cols = [c for c in log.columns if c not in ("_batch", "_deleted", *self.keys)]
+        if len(folders) == 1:  # nothing to choose between
+            return log.where(~F.col("_deleted")).drop("_batch", "_deleted")
+        last = log.groupBy(*self.keys).agg(F.max_by(F.struct("_deleted", *cols), F.col("_batch")).alias("r"))
         return last.where(~F.col("r._deleted")).select(*self.keys, *[F.col("r")[c].alias(c) for c in cols])
 
+    def fold(self, upto: int) -> None:
+        """Put one folder with every live row in place of all batches up to ``upto``, which must be final.
+
+        Readers that have begun on the old folders can finish: these go only with the next fold, and
+        only if this object wrote them.  Folders of earlier runs stay, unread.
+        """
+        folds = batch_ids(self.spark, self.folder, FOLD)
+        if folds and folds[-1] >= upto:
+            return
+        covered = complete_folders(self.spark, self.folder, before=upto + 1)
+        if not covered:
+            return
+        rows = self.read(covered).withColumns({"_deleted": F.lit(False), "_batch": F.lit(upto).cast("long")})
+        self._save(rows, f"{FOLD}{upto}")
+        for i in sorted(i for i in self.written if folds and i <= folds[-1]):
+            delete_folder(self.spark, os.path.join(self.folder, f"batch={i}"))
+            self.written.remove(i)
+
 
 class AppendTable:
     """A table that only grows; with ``keys``, rows whose key it holds are not appended again."""
@@ -91,6 +152,47 @@ class AppendTable:
         return self.spark.read.format(self.fmt).schema(schema).load(os.path.join(self.folder, "batch=*"))
 
 
+RECORD_ID = ("topic", "partition", "offset")
+
+
+class RecordLog:
+    """An append-only table with one row per broker record (and per value of ``more_keys``).
+
+    Rows lie in folders by topic and block of offsets.  A record that arrives again, however much
+    later, is looked for in its own block only, and a replay of some topics or offsets opens only their files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, more_keys: Sequence[str] = (), block: int = 1_000_000):
+        self.spark, self.folder, self.schema, self.block = spark, folder, schema, block
+        self.keys = [*RECORD_ID, *more_keys]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Append the ``rows`` whose record is not held yet; a replayed batch overwrites its own folder."""
+        rows = rows.dropDuplicates(self.keys).withColumn("block", F.floor(F.col("offset") / self.block))
+        if complete_folders(self.spark, self.folder, before=batch_id):
+            blocks = [r[0] for r in rows.select("block").distinct().collect()]
+            held = self._rows(batch_id).where(F.col("block").isin(blocks))
+            rows = rows.join(held.select(*self.keys), self.keys, "left_anti")
+        rows = rows.select(*self.schema.names, "block")
+        rows.write.mode("overwrite").partitionBy("topic", "block").parquet(os.path.join(self.folder, f"{BATCH}{batch_id}"))
+
+    def _rows(self, before: int | None = None) -> DataFrame:
+        schema = T.StructType([*self.schema, T.StructField("block", T.LongType())])
+        folders = complete_folders(self.spark, self.folder, before)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+
+    def read(self, topics: Sequence[str] | None = None, first: int | None = None) -> DataFrame:
+        """The records, optionally of some ``topics`` only or from offset ``first`` on."""
+        rows = self._rows()
+        if topics is not None:
+            rows = rows.where(F.col("topic").isin(list(topics)))
+        if first is not None:
+            rows = rows.where((F.col("block") >= first // self.block) & (F.col("offset") >= first))
+        return rows.select(*self.schema.names)
+
+
 def store_rows(rows: DataFrame, name: str, keys: Sequence[str] = ("id",), root: str | None = None) -> DataFrame:
     """Write ``rows`` to the keyed store ``name`` under ``root`` (a new work folder by default) and read them back."""
     spark = rows.sparkSession

@@ -4,35 +4,37 @@ A streaming aggregate joined back to a stream cannot express inserts,
 updates and deletes of nested documents, so maintenance runs in
 ``foreachBatch`` with ordinary batch DataFrames:
 
-1. drop redelivered records of the batch and quarantine undecodable ones;
-2. write each table's last change per key in the batch to
-   ``state/<table>/batch=<id>`` (deletes included, so a later batch can
-   never revive a deleted row); the current table is its export plus the
-   last change per key over all batch folders;
-3. find each view's affected root keys: changed roots, the parents named by
-   both images of changed children (so a moved child leaves its old
-   document), and the embedders of changed lookup rows;
-4. cut every input of the view down to those keys with semi joins and run
-   the ordinary view definition;
+1. drop redelivered records of the batch and quarantine those that carry no
+   applicable change;
+2. apply each table's last change per key to the stored rows (``streaming/rows.py``),
+   which gives every changed row as it was stored before and as it is now;
+3. find each view's affected root keys from these rows: changed roots, the old and new
+   parents of changed children, and the embedders of lookup rows whose visible columns
+   changed, found through the copy of the embedding table that is laid out by the lookup's key;
+4. read the rows of those documents from their partitions and run the ordinary view definition;
 5. write the rebuilt documents, and delete markers for affected keys that
    no longer have a root, to ``store/<view>/batch=<id>``.
 
-Every write overwrites its own batch folder, so a replayed batch leaves
-the store as it was; progress lives in the stream's checkpoint under the
-same work folder, so a restarted query resumes after the last committed
-batch.  Readers take, per key, the document of the latest batch.
+A batch thus reads the partitions that it touches, not whole tables.  Every write
+overwrites its own batch folder, so a replayed batch leaves the store as it was; progress
+lives in the stream's checkpoint under the same work folder, so a restarted query resumes
+after the last committed batch.  Readers take, per key, the document of the latest batch.
+Folding puts one folder in place of many while the stream goes on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docweave.functions.documents import JSON_OPTIONS
 from docweave.operators.state import current_tables
@@ -47,10 +49,11 @@ from docweave.plans.views import (
 )
 from docweave.schema import TABLES, Tables
 from docweave.session import new_work_dir
-from docweave.sinks import KeyedStore, batch_ids
+from docweave.sinks import FOLD, KeyedStore, RecordLog, append_rows, batch_ids
 from docweave.sources import feed as feedlib
 from docweave.sources.tables import feed_stream, load_feed, load_feed_by_topic, load_tables
-from docweave.streaming.state import ChangeState
+from docweave.streaming.archive import archive_feed, archive_stream
+from docweave.streaming.rows import RowLog, whole_table
 
 
 def _semi(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
@@ -58,43 +61,6 @@ def _semi(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
     return df.join(k, df[col] == k["_key"], "left_semi")
 
 
-def _cut_customer(t: Tables, keys: DataFrame) -> Tables:
-    reviews = _semi(t["reviews_dish"], "customer_id", keys)
-    rreviews = _semi(t["restaurant_review"], "customer_id", keys)
-    return Tables({
-        "customer_info": _semi(t["customer_info"], "id", keys),
-        "food_order": _semi(t["food_order"], "customer_id", keys),
-        "customer_address": _semi(t["customer_address"], "customer_id", keys),
-        "payment_method": _semi(t["payment_method"], "customer_id", keys),
-        "reviews_dish": reviews,
-        "restaurant_review": rreviews,
-        "dish": _semi(t["dish"], "id", reviews.select("dish_id")),
-        "restaurant_info": _semi(t["restaurant_info"], "id", rreviews.select("restaurant_id")),
-    })
-
-
-def _cut_dish(t: Tables, keys: DataFrame) -> Tables:
-    dishes = _semi(t["dish"], "id", keys)
-    bridge = _semi(t["dish_ingredient"], "dish_id", keys)
-    return Tables({
-        "dish": dishes,
-        "dish_ingredient": bridge,
-        "reviews_dish": _semi(t["reviews_dish"], "dish_id", keys),
-        "ingredient": _semi(t["ingredient"], "id", bridge.select("ingredient_id")),
-        "restaurant_info": _semi(t["restaurant_info"], "id", dishes.select("restaurant_id")),
-    })
-
-
-def _cut_restaurant(t: Tables, keys: DataFrame) -> Tables:
-    return Tables({
-        "restaurant_info": _semi(t["restaurant_info"], "id", keys),
-        "restaurant_review": _semi(t["restaurant_review"], "restaurant_id", keys),
-        "dish": _semi(t["dish"], "restaurant_id", keys),
-        "restaurant_address": _semi(t["restaurant_address"], "restaurant_id", keys),
-        "restaurant_service": _semi(t["restaurant_service"], "restaurant_id", keys),
-    })
-
-
 @dataclass(frozen=True)
 class ViewDeps:
     """How a view depends on its tables.
@@ -110,7 +76,6 @@ class ViewDeps:
     tables: tuple[str, ...]
     children: tuple[tuple[str, str], ...]
     lookups: tuple[tuple[str, str, str, str], ...]
-    cut: Callable[[Tables, DataFrame], Tables]
 
 
 CUSTOMER = ViewDeps(
@@ -119,27 +84,22 @@ CUSTOMER = ViewDeps(
      ("reviews_dish", "customer_id"), ("restaurant_review", "customer_id")),
     (("dish", "reviews_dish", "dish_id", "customer_id"),
      ("restaurant_info", "restaurant_review", "restaurant_id", "customer_id")),
-    _cut_customer,
 )
 CUSTOMER_ORDERS = ViewDeps(
     "customer_orders", "customer_info", customer_orders_view, ("customer_info", "food_order"),
     (("food_order", "customer_id"),), (),
-    lambda t, k: Tables({"customer_info": _semi(t["customer_info"], "id", k),
-                         "food_order": _semi(t["food_order"], "customer_id", k)}),
 )
 DISH = ViewDeps(
     "dish", "dish", dish_view, tuple(DISH_VIEW_TABLES),
     (("dish_ingredient", "dish_id"), ("reviews_dish", "dish_id")),
     (("ingredient", "dish_ingredient", "ingredient_id", "dish_id"),
      ("restaurant_info", "dish", "restaurant_id", "id")),
-    _cut_dish,
 )
 RESTAURANT = ViewDeps(
     "restaurant", "restaurant_info", restaurant_view, tuple(RESTAURANT_VIEW_TABLES),
     (("restaurant_service", "restaurant_id"), ("restaurant_address", "restaurant_id"),
      ("restaurant_review", "restaurant_id"), ("dish", "restaurant_id")),
     (),
-    _cut_restaurant,
 )
 VIEW_DEPS = {v.name: v for v in (CUSTOMER, CUSTOMER_ORDERS, DISH, RESTAURANT)}
 
@@ -148,28 +108,33 @@ VIEW_DEPS = {v.name: v for v in (CUSTOMER, CUSTOMER_ORDERS, DISH, RESTAURANT)}
 EMBEDDED = {("customer", "dish"): ("name",), ("customer", "restaurant_info"): ("name",)}
 
 
-def affected_keys(deps: ViewDeps, changes: dict[str, DataFrame], current: Tables, visible_only: bool = False) -> DataFrame:
-    """Root keys (column ``id``) whose documents a batch of changes can alter.
-
-    With ``visible_only``, updates of a lookup row count only if they alter a column that the view shows.
-    """
+def affected_keys(deps: ViewDeps, changes: dict[str, DataFrame], current: Tables) -> DataFrame:
+    """Root keys (column ``id``) that a batch of changes names: changed roots, the parents in
+    both images of changed children, and the embedders of changed lookup rows."""
     parts = [changes[deps.root].select(F.col("pk").alias("id"))]
     for child, fk in deps.children:
         c = changes[child]
         parts.append(c.select(F.get_json_object("_before", f"$.{fk}").try_cast("bigint").alias("id")))
         parts.append(c.select(F.get_json_object("_after", f"$.{fk}").try_cast("bigint").alias("id")))
     for lookup, via, via_col, out_col in deps.lookups:
-        changed = changes[lookup]
-        shown = EMBEDDED.get((deps.name, lookup)) if visible_only else None
-        if shown:
-            altered = [~F.get_json_object("_before", f"$.{c}").eqNullSafe(F.get_json_object("_after", f"$.{c}")) for c in shown]
-            changed = changed.where((F.col("_op") != "u") | reduce(lambda a, b: a | b, altered))
-        changed = changed.select("pk")
-        parts.append(_semi(current[via], via_col, changed).select(F.col(out_col).alias("id")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("id").isNotNull()).distinct()
+        parts.append(_semi(current[via], via_col, changes[lookup].select("pk")).select(F.col(out_col).alias("id")))
+    return reduce(DataFrame.unionByName, parts).where(F.col("id").isNotNull()).distinct()
+
+
+def lookup_keys(views: list[ViewDeps]) -> dict[str, list[str]]:
+    """For every table of ``views`` the columns that its rows are looked up by, the primary key first."""
+    keys = {t: [TABLES[t].key] for v in views for t in v.tables}
+    for v in views:
+        for table, column in (*v.children, *((via, via_col) for _, via, via_col, _ in v.lookups)):
+            if column not in keys[table]:
+                keys[table].append(column)
+    return keys
+
+
+def in_parallel(tasks: list[Callable]) -> list:
+    """Run independent Spark jobs at the same time: many of them are too small to fill a cluster."""
+    with ThreadPoolExecutor(len(tasks) or 1) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
 BOOTSTRAP_BATCH = -1
@@ -182,23 +147,58 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+PARTITION_BYTES = 128 << 20
+RECORD = (("topic", T.StringType()), ("partition", T.IntegerType()), ("offset", T.LongType()))
+QUARANTINE = T.StructType([T.StructField(n, t) for n, t in (*RECORD, ("reason", T.StringType()), ("raw", T.StringType()))])
+LATENCY = T.StructType([T.StructField(n, t) for n, t in (
+    *RECORD, ("view", T.StringType()), *((n, T.LongType()) for n in ("batch", "commit_ms", "rewritten_ms", "latency_ms")))])
+
+
 class ViewMaintenance:
-    """Keeps a set of views current from micro-batches of the change feed."""
+    """Keeps a set of views current from micro-batches of the change feed.
 
-    def __init__(self, spark: SparkSession, root: str, exports: Tables, views: list[ViewDeps]):
-        names = sorted({t for v in views for t in v.tables})
-        self.spark, self.root, self.views = spark, root, views
-        self.state = ChangeState(spark, root, exports, names)
-        self.names = names
-        self.rebuilt = path_exists(spark, os.path.join(root, "position", "_SUCCESS"))
-        self.stores = {v.name: KeyedStore(spark, os.path.join(root, "store", v.name)) for v in views}
+    Rows and documents are split into ``partitions`` by key, by default one for each 128 MB of the
+    exports; the number is fixed when the work folder is first used.  With
+    ``fold_every``, the folders of that many batches are folded into one.  With ``measure``, every change
+    is logged with the time at which each view's documents were stored.
+    """
 
-    def bootstrap(self) -> None:
-        """Store every view as of the exports, once per work folder."""
-        for v in self.views:
-            store = self.stores[v.name]
-            if BOOTSTRAP_BATCH not in batch_ids(self.spark, store.folder):
-                store.write(v.build(self.state.tables()), BOOTSTRAP_BATCH)
+    def __init__(self, spark: SparkSession, root: str, exports: Tables, views: list[ViewDeps],
+                 partitions: int | None = None, fold_every: int | None = None, measure: bool = False):
+        self.spark, self.root, self.views, self.exports, self.fold_every = spark, root, views, exports, fold_every
+        self.latency = RecordLog(spark, os.path.join(root, "latency"), LATENCY, ["view"]) if measure else None
+        self.partitions = self._layout(partitions)
+        self.tables = {n: RowLog(spark, root, n, keys, self.partitions) for n, keys in sorted(lookup_keys(views).items())}
+        self.rebuilt = path_exists(spark, os.path.join(root, "position", "_SUCCESS"))
+        empty = Tables({n: spark.createDataFrame([], TABLES[n].schema) for n in self.tables})
+        self.stores = {v.name: KeyedStore(spark, os.path.join(root, "store", v.name), partitions=self.partitions, schema=v.build(empty).schema)
+                       for v in views}
+
+    def _layout(self, partitions: int | None) -> int:
+        path = os.path.join(self.root, "layout")
+        if not path_exists(self.spark, os.path.join(path, "_SUCCESS")):
+            size = sum(int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for df in self.exports.frames.values())
+            partitions = partitions or min(4096, max(8, size // PARTITION_BYTES))
+            self.spark.range(partitions, partitions + 1).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).first()[0]
+
+    def bootstrap(self, changes: dict[str, DataFrame] | None = None) -> None:
+        """Store every table as of the exports, with ``changes`` applied, and every view; once per work folder."""
+
+        def start(name: str) -> None:
+            log = self.tables[name]
+            if BOOTSTRAP_BATCH not in batch_ids(self.spark, log.folder) and not batch_ids(self.spark, log.folder, FOLD):
+                export = self.exports[name] if name in self.exports else None
+                if export is not None or changes is not None:
+                    log.start(whole_table(export, log.spec, changes and changes[name]), BOOTSTRAP_BATCH)
+
+        def build(view: ViewDeps) -> None:
+            store = self.stores[view.name]
+            if BOOTSTRAP_BATCH not in batch_ids(self.spark, store.folder) and not batch_ids(self.spark, store.folder, FOLD):
+                store.write(view.build(Tables({n: self.tables[n].rows() for n in view.tables})), BOOTSTRAP_BATCH)
+
+        in_parallel([partial(start, n) for n in self.tables])
+        in_parallel([partial(build, v) for v in self.views])
 
     def unread(self, records: DataFrame) -> DataFrame:
         """Records from the position on that a rebuild has reached; all records without a rebuild."""
@@ -208,21 +208,97 @@ class ViewMaintenance:
         joined = records.join(position, ["topic", "partition"], "left")
         return joined.where(F.coalesce(F.col("offset") >= F.col("position"), F.lit(True))).select(*records.columns)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = feedlib.dedupe_records(self.unread(batch)).persist()
+    def quarantine(self, records: DataFrame, batch_id: int) -> None:
+        """Keep records without an applicable change, each once: undecodable ones, and changes whose key is no number."""
         env = feedlib.parse_envelopes(records)
-        (env.where(~F.col("status").isin("ok", "tombstone"))
-         .select("topic", "partition", "offset", F.col("status").alias("reason"), "raw")
-         .write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", f"batch={batch_id}")))
-        changes = {n: feedlib.record_changes(records, TABLES[n], deduped=True) for n in self.names}
-        self.state.write_batch(batch_id, changes)
-        current = self.state.tables()
-        for v in self.views:
-            keys = affected_keys(v, changes, current, visible_only=True).persist()
-            cut = v.cut(current, keys)
-            self.stores[v.name].write(v.build(cut), batch_id, keys, present=cut[v.root].select("id"))
+        declared = F.col("topic").isin(*[s.topic for s in TABLES.values()])
+        key = feedlib.pk_of(feedlib.table_of_topic(F.col("topic")), F.coalesce("after", "before"))
+        reason = F.when(F.col("status") != "ok", F.col("status")).when(declared & key.isNull(), F.lit("bad_key"))
+        bad = env.withColumn("reason", reason).where("reason is not null and reason != 'tombstone'")
+        RecordLog(self.spark, os.path.join(self.root, "quarantine"), QUARANTINE).append(bad, batch_id)
+
+    def affected(self, view: ViewDeps, changed: dict[str, DataFrame]) -> DataFrame | None:
+        """(``table``, ``pk``, ``id``): the view's documents that each changed row can alter; None if no table of the view changed."""
+        parts = []
+
+        def add(table: str, ids: DataFrame) -> None:
+            parts.append(ids.select(F.lit(table).alias("table"), "pk", "id"))
+
+        if view.root in changed:
+            add(view.root, changed[view.root].select("pk", F.col("pk").alias("id")))
+        for child, fk in view.children:
+            if child in changed:
+                add(child, changed[child].select("pk", F.explode(F.array(f"old.{fk}", f"new.{fk}")).alias("id")))
+        for lookup, via, via_col, out_col in view.lookups:
+            if lookup in changed:
+                shown = EMBEDDED.get((view.name, lookup), TABLES[lookup].column_names)
+                same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in shown]
+                altered = changed[lookup].where(~reduce(lambda a, b: a & b, same) | F.col("old").isNull() | F.col("new").isNull())
+                add(lookup, self.tables[via].rows(via_col, altered.select("pk")).select(F.col(via_col).alias("pk"), F.col(out_col).alias("id")))
+        return reduce(DataFrame.unionByName, parts).where("id is not null") if parts else None
+
+    def cut(self, view: ViewDeps, keys: DataFrame) -> Tables:
+        """The rows that make up the documents ``keys``, read from their partitions."""
+        parts = self.tables[view.root].parts_of(keys)
+        t = {view.root: self.tables[view.root].rows(keys=keys, parts=parts)}
+        for child, fk in view.children:
+            t[child] = self.tables[child].rows(fk, keys, parts)
+        embedded = in_parallel([partial(self.tables[lookup].rows, keys=t[via].select(via_col)) for lookup, via, via_col, _ in view.lookups])
+        return Tables(t | {lookup: rows for (lookup, *_), rows in zip(view.lookups, embedded)})
+
+    def refresh(self, view: ViewDeps, changed: dict[str, DataFrame], records: DataFrame, batch_id: int) -> DataFrame | None:
+        """Rebuild and store the documents of ``view`` that the changed rows can alter; returns the changes' latency if it is measured."""
+        affected = self.affected(view, changed)
+        if affected is not None:
+            keys = affected.select("id").distinct().persist()
+            cut = self.cut(view, keys)
+            self.stores[view.name].write(view.build(cut), batch_id, keys, present=cut[view.root].select("id"))
             keys.unpersist()
-        records.unpersist()
+        if self.latency is None:
+            return None
+        stored = None
+        if affected is not None:  # documents that are there now or were there before
+            stored = cut[view.root].select("id")
+            if view.root in changed:
+                stored = stored.unionByName(changed[view.root].where("old is not null").select(F.col("pk").alias("id")))
+            stored = affected.join(stored, "id", "left_semi").select("table", "pk").distinct()
+        return self.latencies(view, records, stored, batch_id)
+
+    def latencies(self, view: ViewDeps, records: DataFrame, stored: DataFrame | None, batch_id: int) -> DataFrame:
+        """One row per change of a table that ``view`` reads; ``stored`` are the changed rows whose documents have just been stored."""
+        now = time.time_ns() // 1_000_000
+        names = {TABLES[t].topic: t for t in view.tables}
+        env = feedlib.parse_envelopes(records.where(F.col("topic").isin(*names))).where("status = 'ok'")
+        table = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("topic")]
+        changes = env.select("topic", "partition", "offset", "commit_ms", table.alias("table"),
+                             feedlib.pk_of(feedlib.table_of_topic(F.col("topic")), F.coalesce("after", "before")).alias("pk"))
+        if stored is None:
+            changes = changes.withColumn("rewritten_ms", F.lit(None).cast("bigint"))
+        else:
+            changes = changes.join(stored.withColumn("rewritten_ms", F.lit(now)), ["table", "pk"], "left")
+        changes = changes.withColumns({"view": F.lit(view.name), "batch": F.lit(batch_id).cast("bigint"), "latency_ms": F.col("rewritten_ms") - F.col("commit_ms")})
+        return changes.select(*LATENCY.names)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.fold_every and batch_id and batch_id % self.fold_every == 0:
+            self.fold(batch_id - 1)  # the stream has committed all batches before this one
+        records = feedlib.dedupe_records(self.unread(batch)).persist()
+
+        def apply(name: str) -> DataFrame | None:
+            return self.tables[name].apply(feedlib.record_changes(records, TABLES[name], deduped=True), batch_id)
+
+        applied = in_parallel([*[partial(apply, n) for n in self.tables], partial(self.quarantine, records, batch_id)])
+        changed = dict(zip(self.tables, applied))
+        changed = {n: df for n, df in changed.items() if df is not None}
+        measured = in_parallel([partial(self.refresh, v, changed, records, batch_id) for v in self.views])
+        if self.latency is not None:
+            self.latency.append(reduce(DataFrame.unionByName, measured), batch_id)
+        for df in (*changed.values(), records):
+            df.unpersist()
+
+    def fold(self, upto: int) -> None:
+        """Put one folder in place of all batch folders up to the committed batch ``upto``, in every store and table."""
+        in_parallel([partial(s.fold, upto) for s in (*self.stores.values(), *self.tables.values())])
 
     def run(self, stream: DataFrame, available_now: bool = True, processing_time: str | None = None):
         """Start the maintenance query; with ``available_now`` it stops after the current input."""
@@ -236,7 +312,8 @@ class ViewMaintenance:
 
 
 def maintain_views(spark: SparkSession, data_dir: str, views: list[str], root: str | None = None,
-                   max_files_per_trigger: int | None = None, feed: DataFrame | None = None) -> dict[str, DataFrame]:
+                   max_files_per_trigger: int | None = None, feed: DataFrame | None = None,
+                   partitions: int | None = None, fold_every: int | None = None, measure: bool = False) -> dict[str, DataFrame]:
     """Run view maintenance over a feed until caught up; return the stores.
 
     ``feed`` is a stream of broker records, by default the feed files of ``data_dir``.
@@ -245,12 +322,14 @@ def maintain_views(spark: SparkSession, data_dir: str, views: list[str], root: s
     root = root or new_work_dir(spark, "views")
     deps = [VIEW_DEPS[v] for v in views]
     needed = sorted({t for d in deps for t in d.tables if TABLES[t].exported})
-    m = ViewMaintenance(spark, root, load_tables(spark, data_dir, needed), deps)
+    m = ViewMaintenance(spark, root, load_tables(spark, data_dir, needed), deps, partitions, fold_every, measure)
     m.bootstrap()
     if feed is None:
         feed = feed_stream(spark, data_dir, **({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
     q = m.run(feed)
     q.awaitTermination()
+    if fold_every:
+        m.fold(max(i for s in m.stores.values() for i in batch_ids(spark, s.folder)))
     return {v: m.stores[v].read() for v in views}
 
 
@@ -290,6 +369,40 @@ def all_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+FILES_PER_BATCH = 8
+
+
+def view_store_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Maintain the three views over several micro-batches, folding the stores as they grow.
+
+    The feed is archived first and replayed from there.  Returns the documents of the last folds, read from these alone.
+    """
+    root = root or new_work_dir(spark, "compaction")
+    log = archive_feed(spark, feed_stream(spark, data_dir), root)
+    views = ["customer", "dish", "restaurant"]
+    maintain_views(spark, data_dir, views, root, feed=archive_stream(log, FILES_PER_BATCH), fold_every=1)
+    parts = []
+    for name in views:
+        folder = os.path.join(root, "store", name)
+        last = batch_ids(spark, folder, FOLD)[-1]
+        folded = spark.read.parquet(os.path.join(folder, f"{FOLD}{last}")).drop("_deleted", "_batch", "_part")
+        parts.append(as_json_documents(name, folded))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def view_refresh_latency(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One row per change and view that reads its table: when the last document it affects was stored, and how long after the commit.
+
+    The number of changes and the largest latency of each micro-batch and view go to the table ``latency-summary``.
+    """
+    root = root or new_work_dir(spark, "latency")
+    maintain_views(spark, data_dir, ["customer", "dish", "restaurant"], root, measure=True)
+    found = RecordLog(spark, os.path.join(root, "latency"), LATENCY, ["view"]).read()
+    summary = found.groupBy("batch", "view").agg(F.count("*").alias("changes"), F.max("latency_ms").alias("largest_latency_ms"))
+    append_rows(summary, "latency-summary", ["batch", "view"], root)
+    return found
+
+
 # ---------------------------------------------------------------- batch counterparts
 
 def batch_changes(feed: DataFrame, names: list[str]) -> dict[str, DataFrame]:
@@ -370,8 +483,7 @@ def rebuild_views(spark: SparkSession, data_dir: str, root: str | None = None,
     feed = load_feed_by_topic(spark, data_dir)
     position = feed_position(feed, cut)
     before = feed.join(position, ["topic", "partition"]).where("offset < position").select(*feed.columns)
-    maintenance.state.write_batch(BOOTSTRAP_BATCH, batch_changes(before, maintenance.names))
-    maintenance.bootstrap()
+    maintenance.bootstrap({n: feedlib.record_changes(before, TABLES[n], deduped=True) for n in maintenance.tables})
     position.write.parquet(os.path.join(root, "position"))
     return maintenance
 
