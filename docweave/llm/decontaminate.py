@@ -86,6 +86,9 @@ def alignment_cost(item: str, passage: str, budget: int) -> int:
     return int(row.min())
 
 
+PAIRS = 10_000  # of places that share one gram, listed for a text and a block of items
+
+
 @dataclass
 class BenchmarkBlock:
     """The q-grams of a bounded number of benchmark items, ready for lookups."""
@@ -115,20 +118,44 @@ class BenchmarkBlock:
         entry = np.minimum(np.searchsorted(self.grams, found[at]), len(self.grams) - 1)
         true = self.grams[entry] == found[at]
         at, entry = at[true], entry[true]
-        count = self.count[entry]
-        if not count.sum():
+        if not len(at):
             return
+        # A gram that is frequent on both sides has too many pairs to list; its shares are counted band by band.
+        often = np.bincount(entry, minlength=len(self.grams))[entry] * self.count[entry] > PAIRS
+        keys, shares = [], []
+        for e in np.unique(entry[often]).tolist():
+            for found_keys, found_shares in self.shares(e, at[entry == e]):
+                keys.append(found_keys)
+                shares.append(found_shares)
+        at, entry = at[~often], entry[~often]
+        count = self.count[entry]
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         row = np.repeat(self.first[entry], count) + within
         item, diagonal = self.item[row], np.repeat(at, count) - self.place[row] + (1 << 20)
-        band = diagonal // self.stride[item]
+        keys.append(item << 40 | diagonal // self.stride[item])
+        shares.append(np.ones(len(item), np.int64))
+        keys, shares = np.concatenate(keys), np.concatenate(shares)
         # a shared q-gram counts in the band that begins with its stride and in the one before
-        keys, shared = np.unique(np.r_[item << 40 | band, item << 40 | (band - 1)], return_counts=True)
+        keys, group = np.unique(np.r_[keys, keys - 1], return_inverse=True)
+        shared = np.bincount(group, weights=np.r_[shares, shares])
         item, band = keys >> 40, keys & ((1 << 40) - 1)
         enough = shared >= self.bound[item]
         for i, start in zip(item[enough].tolist(), (band * self.stride[item] - (1 << 20))[enough].tolist()):
             yield i, start
 
+    def shares(self, entry: int, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each item with the gram ``entry``: its (item and stride) keys, and how many pairs with the sorted places ``at`` fall into each."""
+        rows = slice(self.first[entry], self.first[entry] + self.count[entry])
+        for i in np.unique(self.item[rows]).tolist():
+            places, stride = self.place[rows][self.item[rows] == i], int(self.stride[i])
+            low = (int(at[0] - places.max()) + (1 << 20)) // stride
+            high = (int(at[-1] - places.min()) + (1 << 20)) // stride + 1
+            bands = np.arange(low, high + 1)
+            total = np.zeros(len(bands), np.int64)
+            for place in places.tolist():
+                total += np.searchsorted(at, bands * stride - (1 << 20) + place)
+            yield i << 40 | bands[:-1], np.diff(total)
+
     def search(self, texts: list[str | None]) -> list[list[tuple]]:
         """For each text the (item id, edits) found in it, the fewest edits of each item."""
         texts = [plain(t) for t in texts]

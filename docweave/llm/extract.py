@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from docweave.llm.block_labels import BlockLabeller, train_labeller
 from docweave.llm.html_blocks import page_blocks
-from docweave.llm.tables import corpus_table, map_batches
+from docweave.llm.tables import chosen_rows, corpus_table, map_batches
 
 TRAINING_PAGES = 200  # the bound on pages that reach the trainer
 ROWS = 500  # pages labelled together
@@ -20,14 +20,8 @@ def labeller_for(pages: DataFrame, key: str = "page_id", html: str = "html", lim
 
     Without a page that marks its article, the labeller keeps its random start.
     """
-    rows = (
-        pages.where(F.col(html).isNotNull())
-        .select(F.xxhash64(key).alias("order"), F.col(html).alias("html"))
-        .orderBy("order", F.xxhash64("html"))
-        .limit(limit)
-        .collect()
-    )
-    return train_labeller([page_blocks(r.html) for r in rows])
+    rows = chosen_rows(pages.where(F.col(html).isNotNull()).select(key, html), key, limit)
+    return train_labeller([page_blocks(r[html]) for r in rows])
 
 
 def extract_text(pages: DataFrame, labeller: BlockLabeller, html: str = "html") -> DataFrame:

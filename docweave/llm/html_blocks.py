@@ -15,9 +15,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 TOKEN = re.compile(
     r"""(?six)
     <!--.*?(?:-->|\Z)
-    | <(?:script|style|template|noscript|iframe|textarea)\b.*?(?:</(?:script|style|template|noscript|iframe|textarea)\s*>|\Z)
+    | <(?P<raw>script|style|template|noscript|iframe|textarea)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)
     | <[!?][^>]*+>
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*?)>
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>
     """
 )
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm.tables import corpus_table, map_batches
+from docweave.llm.tables import chosen_rows, corpus_table, map_batches
 
 BUCKET_BITS = 16
 DIMENSIONS = 16
@@ -134,13 +134,8 @@ def calibrate(model: LanguageModel, rows: list[tuple[str, str]]) -> None:
 
 def training_rows(labelled: DataFrame, key: str, text: str, lang: str, limit: int = TRAINING_ROWS):
     """At most ``limit`` labelled rows, chosen by a hash of their key: the same ones in every run."""
-    chosen = (
-        labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-        .select(F.xxhash64(key).alias("order"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-        .orderBy("order", "lang", F.xxhash64("text"))
-        .limit(limit)
-    )
-    return [(r.text, r.lang) for r in chosen.collect()]
+    labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    return [(r[text], r[lang]) for r in chosen_rows(labelled.select(key, text, lang), key, limit)]
 
 
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:

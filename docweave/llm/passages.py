@@ -121,11 +121,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             )
 
     placed = stored(docs.mapInArrow(cut, "row long, anchor long, content long, first int, last int"))
+    # Only anchors that occur at least twice matter from here on; their places are brought together once.
+    frequent = stored(placed.groupBy("anchor").count().where("count > 1").select("anchor"))
+    placed = stored(placed.join(frequent, "anchor"))
     different = placed.groupBy("anchor", "content").agg(
         F.count("*").alias("places"), F.min(F.struct("row", "first", "last")).alias("one")
     )
-    frequent = stored(placed.groupBy("anchor").count().where("count > 1").select("anchor"))
-    wanted = different.join(frequent, "anchor").select(
+    wanted = different.select(
         F.col("one.row").alias("row"),
         F.struct("anchor", "content", F.least("places", F.lit(2)).cast("int").alias("places"), "one.first", "one.last").alias("want"),
     )

@@ -37,8 +37,9 @@ WINDOW = 5
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, ratio double, bad_chunk_share double, kept boolean"
+    "base_failed boolean, kept boolean, ratio double, bad_chunk_share double"
 )
+KEPT = 6  # place of the verdict
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -86,9 +87,9 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
         dup_lines,
         repeats,
         failed,
+        not failed and in_band(data, ratio) and share <= MAX_BAD_CHUNK_SHARE,
         ratio,
         share,
-        not failed and in_band(data, ratio) and share <= MAX_BAD_CHUNK_SHARE,
     )
 
 
@@ -114,7 +115,7 @@ def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     def keep(rows: pa.RecordBatch) -> pa.RecordBatch:
         compressor = zstandard.ZstdCompressor(level=3)
         texts = rows.column(rows.schema.get_field_index(text))
-        return rows.filter(pa.array([measure(t.as_py(), compressor)[-1] for t in texts], pa.bool_()))
+        return rows.filter(pa.array([measure(t.as_py(), compressor)[KEPT] for t in texts], pa.bool_()))
 
     return map_batches(docs, keep, docs.schema)
 

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
-from docweave.llm import simhash
+from docweave.llm import decontaminate, simhash
 from docweave.llm.components import components
 from docweave.llm.decontaminate import drop_leaked_documents, find_leaks
 from docweave.llm.lines import remove_spread_lines
@@ -79,7 +80,8 @@ def test_groups_of_copies_and_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_lines_on_many_sites_leave(spark):
+@pytest.mark.parametrize("most", [4_000_000, 0])  # in place, and by a join
+def test_lines_on_many_sites_leave(spark, most):
     rng = random.Random(4)
     frame, near, copy = "Share this page", "Nine sites hold this", "\n".join(sentence(rng, 9) for _ in range(8))
     texts, sites = [], []
@@ -91,26 +93,38 @@ def test_lines_on_many_sites_leave(spark):
     texts += [copy] * 12 + ODD
     sites += [f"c{i}" for i in range(12)] + [None] * len(ODD)
     docs = documents(spark, texts, sites)
-    got = {r.doc_id: r.text for r in remove_spread_lines(docs, min_sites=len(near_sites) + 1).collect()}
+    got = {r.doc_id: r.text for r in remove_spread_lines(docs, min_sites=len(near_sites) + 1, most=most).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         spread = i < 30 and len(set(sites[:30])) > len(near_sites)
         expected = "\n".join(x for x in text.split("\n") if x.strip() != frame.upper()) if spread else text
         assert got[i] == expected, i
-    again = {r.doc_id: r.text for r in remove_spread_lines(docs, min_sites=len(near_sites)).collect()}
+    again = {r.doc_id: r.text for r in remove_spread_lines(docs, min_sites=len(near_sites), most=most).collect()}
     assert not any(near in (t or "") for t in again.values())
     assert again[30] == copy  # a copied document is no boilerplate
-    assert remove_spread_lines(docs.limit(0)).count() == 0
+    assert remove_spread_lines(docs.limit(0), most=most).count() == 0
 
 
-def test_short_pages_lose_their_frame_and_copies_stay(spark):
+@pytest.mark.parametrize("most", [4_000_000, 0])
+def test_removed_lines_are_counted_where_none_is_left(spark, most):
+    rng = random.Random(8)
+    frame = [sentence(rng, 12) for _ in range(9)]
+    # Each text has two of the frame's lines and nothing else, in an order that no other text has.
+    pairs = [(a, b) for a in range(9) for b in range(9) if a != b][:40]
+    texts = [f"{frame[a]}\n{frame[b]}" if i % 2 else f"{frame[a]}\n{sentence(rng, 40)}\n{frame[b]}" for i, (a, b) in enumerate(pairs)]
+    got = {r.doc_id: (r.text, r.gone) for r in remove_spread_lines(documents(spark, texts), min_sites=3, removed="gone", most=most).collect()}
+    assert all(got[i][1] == 2 for i in range(40)) and all(got[i][0] == "" for i in range(1, 40, 2))
+
+
+@pytest.mark.parametrize("most", [4_000_000, 0])
+def test_short_pages_lose_their_frame_and_copies_stay(spark, most):
     rng = random.Random(6)
     top, foot = sentence(rng, 12), sentence(rng, 12)
     pages = [f"{top}\n{sentence(rng, 3)}\n{foot}" for _ in range(12)]
     article = [sentence(rng, 12) for _ in range(10)]
     copies = ["\n".join([*article[:i], sentence(rng, 12), *article[i + 1 :]]) if i < 10 else "\n".join(article) for i in range(14)]
     docs = documents(spark, pages + copies)
-    got = {r.doc_id: r.text for r in remove_spread_lines(docs).collect()}
+    got = {r.doc_id: r.text for r in remove_spread_lines(docs, most=most).collect()}
     assert [got[i] for i in range(12)] == [p.split("\n")[1] for p in pages]
     assert [got[12 + i] for i in range(14)] == copies
 
@@ -139,6 +153,19 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert find_leaks(docs, table.limit(0)).count() == 0 and drop_leaked_documents(docs.limit(0), table).count() == 0
 
 
+def test_frequent_grams_are_counted_like_rare_ones(monkeypatch):
+    rng = random.Random(9)
+    words = " ".join(rng.choices(["aa", "bb", "cc dd"], k=900))
+    items = ["ab" * 40, "1234567890 " * 12, words[100:300].strip(), "0 " * 50]
+    texts = ["x " + "ab" * 300, "1234567890 " * 50 + "zz" * 30 + "1234567890 " * 30, words, "0 " * 333]
+    block = decontaminate.BenchmarkBlock([0, 1, 2, 3], [decontaminate.plain(x) for x in items])
+    found = []
+    for pairs in (10**12, 30, 0):  # every pair listed, some, and none
+        monkeypatch.setattr(decontaminate, "PAIRS", pairs)
+        found.append([sorted(block.candidates(decontaminate.plain(t))) for t in texts])
+    assert found[0] == found[1] == found[2] and all(found[0])
+
+
 def test_short_benchmark_items_must_fill_lines_or_sentences(spark):
     items = ["日本の首都はどこですか？", "Who wrote Emma? Name her.", "Is 3.5 odd?", "...", "Is 3.5 odd?"]
     table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")

@@ -1,5 +1,7 @@
 """Licence scan and main-text extraction."""
 
+import time
+
 from docweave.llm.extract import extract_text, labeller_for
 from docweave.llm.html_blocks import page_blocks
 from docweave.llm.license_templates import TEMPLATES
@@ -28,6 +30,15 @@ def test_blocks_of_malformed_pages():
     assert page_blocks(None) == page_blocks("") == page_blocks("<html><body>") == []
 
 
+def test_cut_off_tags_and_elements_that_hold_no_text():
+    start = time.monotonic()
+    assert [b.text for b in page_blocks("<p>one</p><a b=" + "\"'" * 500)][0] == "one"
+    assert time.monotonic() - start < 1
+    page = "<template-card>card</template-card><styled>s</styled><script>'</style>' var x</script ><p>one<noscript>no <script>y</script> z</noscript>"
+    assert [b.text for b in page_blocks(page)] == ["card", "s", "one"]
+    assert [b.text for b in page_blocks("<p>one</p><script>var x = 1")] == ["one"]
+
+
 def test_article_without_its_frame(spark, sf01):
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
     labeller = labeller_for(pages)
