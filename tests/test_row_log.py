@@ -31,8 +31,8 @@ def change(table, offset, op, before, after):
 
 
 def scans(df):
-    """The partition filters of every scan in the plan."""
-    return re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", df._jdf.queryExecution().executedPlan().toString())
+    """The partition filters of every scan in the plan, long ones cut off."""
+    return re.findall(r"PartitionFilters: \[(.*?)(?:\]|\.\.\.), PushedFilters", df._jdf.queryExecution().executedPlan().toString())
 
 
 def feed_of(spark, rows):
