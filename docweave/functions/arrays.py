@@ -51,10 +51,11 @@ def array_aggr_retract(log: DataFrame, keys: list[str], value: str, seq: str, si
     value repeated by its final count, ascending, NULL when none is left.
     """
     counts = retraction_counts(log, keys, value, seq, sign, bucket_size)
-    per_key = counts.groupBy(*keys).agg(
-        F.flatten(F.collect_list(F.array_repeat(F.col(value), F.col("count").cast("int")))).alias("_vals")
-    )
     seen = log.select(*keys).distinct()
-    return seen.join(per_key, keys, "left").select(
-        *keys, empty_to_null(F.sort_array(F.coalesce(F.col("_vals"), F.array()))).alias("values")
-    )
+    return seen.join(repeated_values(counts, keys, value), keys, "left")
+
+
+def repeated_values(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``values`` per key group: each value repeated by its ``count``, ascending, NULL when none is left."""
+    repeated = F.flatten(F.collect_list(F.array_repeat(F.col(value), F.col("count").cast("int"))))
+    return counts.groupBy(*keys).agg(empty_to_null(F.sort_array(repeated)).alias("values"))

@@ -80,10 +80,10 @@ def nest_through_bridge(root: DataFrame, bridge: DataFrame, far: DataFrame, on:
 
 
 def nest_parent(root: DataFrame, parent: DataFrame, fk: str, fields: FieldList, name: str,
-                parent_key: str = "id") -> DataFrame:
-    """Many-to-one: embed the parent row as a one-element array, NULL without a match."""
-    embedded = parent.select(parent[parent_key].alias("_pk"),
-                             F.array(F.struct(*_cols(parent, fields))).alias(name))
+                parent_key: str = "id", as_struct: bool = False) -> DataFrame:
+    """Many-to-one: embed the parent row as a one-element array, or as a struct; NULL without a match."""
+    element = F.struct(*_cols(parent, fields))
+    embedded = parent.select(parent[parent_key].alias("_pk"), (element if as_struct else F.array(element)).alias(name))
     return root.join(embedded, root[fk] == embedded["_pk"], "left").drop("_pk")
 
 

@@ -63,13 +63,12 @@ def with_running_max_before(df: DataFrame, keys: Sequence[str], order: str, valu
     return joined.withColumn(name, F.greatest("_max_in", "_max_prev")).drop("_bkt", "_max_in", "_max_prev")
 
 
-def clamped_counts(log: DataFrame, keys: Sequence[str], order: str, sign: str,
-                   bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """Final count per key of a walk that adds ``sign`` and never drops below zero.
+def walk_summary(log: DataFrame, keys: Sequence[str], order: str, sign: str,
+                 bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Per key the ``total`` of ``sign`` and the ``lowest`` running sum, at most 0.
 
-    With prefix sums ``S_k`` (``S_0 = 0``) the clamped end value is
-    ``S_n - min(0, min_k S_k)``.  The minimum prefix is assembled from
-    per-bucket totals and in-bucket minimum prefixes.
+    The lowest sum is assembled from per-bucket totals and in-bucket minimum prefixes.
+    These two numbers are all that a later part of the log needs to know of this one.
     """
     keys = list(keys)
     b = log.withColumn("_bkt", _bucket(order, bucket_size))
@@ -86,10 +85,25 @@ def clamped_counts(log: DataFrame, keys: Sequence[str], order: str, sign: str,
     )
     per_bucket = per_bucket.withColumn("_low", before + F.col("_minpre"))
     return per_bucket.groupBy(*keys).agg(
-        (F.sum("_tot") - F.least(F.lit(0), F.min("_low"))).alias("count")
+        F.sum("_tot").alias("total"), F.least(F.lit(0), F.min("_low")).alias("lowest")
     )
 
 
+def clamped_counts(log: DataFrame, keys: Sequence[str], order: str, sign: str,
+                   bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Final count per key of a walk that adds ``sign`` and never drops below zero.
+
+    With prefix sums ``S_k`` (``S_0 = 0``) the clamped end value is ``S_n - min(0, min_k S_k)``.
+    """
+    summary = walk_summary(log, keys, order, sign, bucket_size)
+    return summary.select(*keys, (F.col("total") - F.col("lowest")).alias("count"))
+
+
+def clamped_end(parts: Column) -> Column:
+    """The final count of a clamped walk from the ordered array ``parts`` of its summaries (``total``, ``lowest``)."""
+    return F.aggregate(parts, F.lit(0).cast("bigint"), lambda count, part: part["total"] + F.greatest(count, -part["lowest"]))
+
+
 def with_rank(df: DataFrame, keys: Sequence[str], order: str, name: str,
               bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Add ``name``: the row's 1-based position within its key in ``order``."""

@@ -72,10 +72,15 @@ def current_tables(exports: Tables, feed: DataFrame, names=None) -> Tables:
 
 
 def state_as_of(export: DataFrame | None, feed: DataFrame, name: str, at_ms: int) -> DataFrame:
-    """The table as it stood at commit time ``at_ms`` (changes committed at or before it)."""
+    """The table as it stood at commit time ``at_ms`` (changes committed at or before it).
+
+    A table without an export begins with the feed's snapshot reads, whenever these were made.
+    """
     spec = TABLES[name]
-    changes = record_changes(feed, spec).where(F.col("_commit_ms") <= F.lit(at_ms))
-    return apply_changes(export, changes, spec)
+    applied = F.col("_commit_ms") <= F.lit(at_ms)
+    if export is None:
+        applied |= F.col("_op") == "r"
+    return apply_changes(export, record_changes(feed, spec).where(applied), spec)
 
 
 def snapshot_reads(feed: DataFrame, name: str) -> DataFrame:

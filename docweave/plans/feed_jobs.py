@@ -289,11 +289,16 @@ def audit_log_job(spark: SparkSession, data_dir: str, root: str | None = None) -
     return append_rows(audit_log(load_feed(spark, data_dir)), "audit_log", [*feedlib.RECORD_ID, "column"], root)
 
 
-def late_records(feed: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """Records whose timestamp is behind the newest earlier record of their partition."""
+def late_records(feed: DataFrame, bucket_size: int = DEFAULT_BUCKET, newest: DataFrame | None = None) -> DataFrame:
+    """Records whose timestamp is behind the newest earlier record of their partition.
+
+    ``newest`` (``topic``, ``partition``, ``newest``) has the largest timestamp before the feed begins, if there is one.
+    """
     recs = feedlib.dedupe_records(feed).select("topic", "partition", "offset", "timestamp")
     recs = with_running_max_before(recs, ["topic", "partition"], "offset", "timestamp", "_newest",
                                    bucket_size=bucket_size)
+    if newest is not None:
+        recs = recs.join(newest, ["topic", "partition"], "left").withColumn("_newest", F.greatest("_newest", "newest"))
     lag = (F.unix_micros("_newest") - F.unix_micros("timestamp")) / 1000
     return recs.where(F.col("timestamp") < F.col("_newest")).select(
         "topic", "partition", "offset", "timestamp", F.floor(lag).cast("bigint").alias("lag_ms")
@@ -326,22 +331,29 @@ def capture_latency_quantiles_job(spark: SparkSession, data_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- retraction
 
-def ingredient_multiset(bridge: DataFrame, feed: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """Each dish's linked ingredient ids over the bridge table's change log.
+def link_additions(bridge: DataFrame) -> DataFrame:
+    """Every exported bridge row as an addition of its ingredient to its dish."""
+    return bridge.where(F.col("dish_id").isNotNull()).select(
+        "dish_id", "ingredient_id", F.lit(-1).cast("long").alias("_seq"), F.lit(1).alias("_sign"))
 
-    The log is every exported bridge row as an addition, then the feed in
-    offset order: u retracts the before image and adds the after image, d
-    retracts.  A retraction removes one equal element or nothing.
-    """
-    start = bridge.select("dish_id", "ingredient_id", F.lit(-1).cast("long").alias("_seq"),
-                          F.lit(1).alias("_sign"))
+
+def link_changes(feed: DataFrame) -> DataFrame:
+    """The feed's additions and retractions of ingredients: u retracts the before image and adds the after image, d retracts."""
     changes = feedlib.decode_changes(feedlib.relation_for(feed, "dish_ingredient")).select(
         F.get_json_object("row", "$.dish_id").try_cast("bigint").alias("dish_id"),
         F.get_json_object("row", "$.ingredient_id").try_cast("bigint").alias("ingredient_id"),
         (F.col("offset") * 2 + F.col("image")).alias("_seq"),
         F.col("sign").alias("_sign"),
     )
-    log = start.unionByName(changes).where(F.col("dish_id").isNotNull())
+    return changes.where(F.col("dish_id").isNotNull())
+
+
+def ingredient_multiset(bridge: DataFrame, feed: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Each dish's linked ingredient ids over the bridge table's change log.
+
+    The log is the exported table, then the feed in offset order.  A retraction removes one equal element or nothing.
+    """
+    log = link_additions(bridge).unionByName(link_changes(feed))
     out = array_aggr_retract(log, ["dish_id"], "ingredient_id", "_seq", "_sign", bucket_size)
     return out.select("dish_id", F.col("values").alias("ingredient_ids"))
 

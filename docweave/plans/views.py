@@ -1,4 +1,4 @@
-"""The single views: one nested document per customer, dish and restaurant.
+"""The single views: one nested document per customer, dish, restaurant and order.
 
 Each view is a function of a ``Tables`` set, so the same definition builds
 the view at the snapshot (from the exports), over the current state (the
@@ -12,6 +12,8 @@ copied as stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ from docweave.operators.nest import (
     nest_through_bridge,
     nest_with_lookup,
 )
-from docweave.operators.state import current_tables, snapshot_reads
+from docweave.operators.state import current_tables, snapshot_reads, state_as_of
 from docweave.schema import Tables
 from docweave.sinks import store_rows
-from docweave.sources.tables import load_feed, load_tables
+from docweave.sources.tables import load_feed, load_feed_by_topic, load_tables
 
 CUSTOMER_VIEW_TABLES = ["customer_info", "food_order", "customer_address", "reviews_dish",
                         "restaurant_review", "dish", "restaurant_info", "payment_method"]
@@ -33,6 +35,10 @@ DISH_VIEW_TABLES = ["dish", "dish_ingredient", "ingredient", "restaurant_info",
 RESTAURANT_VIEW_TABLES = ["restaurant_info", "restaurant_review", "dish", "restaurant_address",
                           "restaurant_service"]
 
+ORDER_VIEW_TABLES = ["food_order", "customer_info", "restaurant_info"]
+
+ORDER_CUSTOMER_FIELDS = ["id", "username", "first_name", "last_name", "fiscal_code"]
+ORDER_RESTAURANT_FIELDS = ["id", "name", "vat_code"]
 ADDRESS_FIELDS = ["id", "street", "address_number", "zip_code", "city", "province", "country"]
 
 
@@ -102,6 +108,15 @@ def restaurant_view(t: Tables) -> DataFrame:
     return view
 
 
+def order_view(t: Tables) -> DataFrame:
+    """Orders with the customer who placed them and the restaurant that takes them."""
+    plain = ["order_date", "payment_date", "delivery_date", "description", "total_amount", "currency", "supply_order", "supplier_id"]
+    root = t["food_order"].select("id", F.col("name").alias("number"), *plain, "customer_id", "restaurant_id")
+    view = nest_parent(root, t["customer_info"], "customer_id", ORDER_CUSTOMER_FIELDS, "customer", as_struct=True)
+    view = nest_parent(view, t["restaurant_info"], "restaurant_id", ORDER_RESTAURANT_FIELDS, "restaurant", as_struct=True)
+    return view.select("id", "number", *plain, "customer", "restaurant")
+
+
 def snapshot_tables(spark: SparkSession, data_dir: str, names: list[str]) -> Tables:
     """The exports, plus payment methods from the feed's snapshot reads when asked for."""
     exported = [n for n in names if n != "payment_method"]
@@ -117,6 +132,15 @@ def current_state(spark: SparkSession, data_dir: str, names: list[str]) -> Table
     return current_tables(exports, load_feed(spark, data_dir), names)
 
 
+def customer_view_as_of(spark: SparkSession, data_dir: str,
+                        at: dt.datetime = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The customer view as it stood at the commit time ``at``, which must not be before the exports."""
+    exports = load_tables(spark, data_dir, [n for n in CUSTOMER_VIEW_TABLES if n != "payment_method"])
+    feed = load_feed_by_topic(spark, data_dir)
+    at_ms = int(at.timestamp() * 1000)
+    return customer_view(Tables({n: state_as_of(exports[n] if n in exports else None, feed, n, at_ms) for n in CUSTOMER_VIEW_TABLES}))
+
+
 # Jobs: each reads a data folder, writes one document per root to the view's store and returns the stored view.
 
 def customer_orders_view_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

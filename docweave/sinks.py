@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,18 +160,21 @@ class RecordLog:
 
     Rows lie in folders by topic and block of offsets.  A record that arrives again, however much
     later, is looked for in its own block only, and a replay of some topics or offsets opens only their files.
+    With ``place``, a whole number that is equal for all copies of a record, that is its block instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, more_keys: Sequence[str] = (), block: int = 1_000_000):
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, more_keys: Sequence[str] = (), block: int = 1_000_000,
+                 place: Column | None = None):
         self.spark, self.folder, self.schema, self.block = spark, folder, schema, block
+        self.place = F.floor(F.col("offset") / block) if place is None else place
         self.keys = [*RECORD_ID, *more_keys]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Append the ``rows`` whose record is not held yet; a replayed batch overwrites its own folder."""
-        rows = rows.dropDuplicates(self.keys).withColumn("block", F.floor(F.col("offset") / self.block))
+        rows = rows.dropDuplicates(self.keys).withColumn("block", self.place)
         if complete_folders(self.spark, self.folder, before=batch_id):
             blocks = [r[0] for r in rows.select("block").distinct().collect()]
-            held = self._rows(batch_id).where(F.col("block").isin(blocks))
+            held = self.blocks(blocks, before=batch_id)
             rows = rows.join(held.select(*self.keys), self.keys, "left_anti")
         rows = rows.select(*self.schema.names, "block")
         rows.write.mode("overwrite").partitionBy("topic", "block").parquet(os.path.join(self.folder, f"{BATCH}{batch_id}"))
@@ -181,7 +184,16 @@ class RecordLog:
         folders = complete_folders(self.spark, self.folder, before)
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders).select(*schema.names)
+
+    def blocks(self, blocks: Sequence[int], before: int | None = None) -> DataFrame:
+        """The records of some blocks with their ``block``, optionally those appended before a batch."""
+        return self._rows(before).where(F.col("block").isin(list(blocks)))
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The records that one batch has appended, with their ``block``."""
+        schema = T.StructType([*self.schema, T.StructField("block", T.LongType())])
+        return self.spark.read.schema(schema).parquet(os.path.join(self.folder, f"{BATCH}{batch_id}")).select(*schema.names)
 
     def read(self, topics: Sequence[str] | None = None, first: int | None = None) -> DataFrame:
         """The records, optionally of some ``topics`` only or from offset ``first`` on."""

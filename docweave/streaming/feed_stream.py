@@ -44,6 +44,22 @@ def without_seen(records: DataFrame, blocks: DataFrame) -> DataFrame:
     return joined.where(F.col("_seen").isNull() | ~counted).select(*records.columns)
 
 
+class CountedOffsets:
+    """The offsets that a stream has counted, as one folder of bitmaps for each micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.folder = spark, os.path.join(root, "offsets")
+
+    def new(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``rows`` of records that no batch before ``batch_id`` has counted."""
+        earlier = [os.path.join(self.folder, f"batch={i}") for i in batch_ids(self.spark, self.folder) if i < batch_id]
+        return without_seen(rows, self.spark.read.parquet(*earlier)) if earlier else rows
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Remember the batch's offsets; its last step, as a batch without them is counted again."""
+        offset_blocks(batch).write.mode("overwrite").parquet(os.path.join(self.folder, f"batch={batch_id}"))
+
+
 @dataclass(frozen=True)
 class Statistic:
     """Sums and maxima of decoded feed records by some keys.
@@ -74,21 +90,16 @@ class StatisticStore:
     """A statistic's partial aggregates and the offsets they cover, one folder each per micro-batch."""
 
     def __init__(self, spark: SparkSession, root: str, statistic: Statistic):
-        self.spark, self.root, self.statistic = spark, root, statistic
-
-    def folder(self, kind: str, batch_id: int | None = None) -> str:
-        return os.path.join(self.root, kind, *([] if batch_id is None else [f"batch={batch_id}"]))
+        self.spark, self.statistic = spark, statistic
+        self.folder, self.offsets = os.path.join(root, "partial"), CountedOffsets(spark, root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.statistic.rows(batch)
-        earlier = [self.folder("offsets", i) for i in batch_ids(self.spark, self.folder("offsets")) if i < batch_id]
-        if earlier:
-            rows = without_seen(rows, self.spark.read.parquet(*earlier))
-        self.statistic.aggregate(rows, "_").write.mode("overwrite").parquet(self.folder("partial", batch_id))
-        offset_blocks(batch).write.mode("overwrite").parquet(self.folder("offsets", batch_id))
+        rows = self.offsets.new(self.statistic.rows(batch), batch_id)
+        self.statistic.aggregate(rows, "_").write.mode("overwrite").parquet(os.path.join(self.folder, f"batch={batch_id}"))
+        self.offsets.add(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.statistic.aggregate(self.spark.read.parquet(self.folder("partial")))
+        return self.statistic.aggregate(self.spark.read.parquet(self.folder))
 
 
 def run_statistic(stream: DataFrame, statistic: Statistic, root: str) -> DataFrame:

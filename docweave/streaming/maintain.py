@@ -41,10 +41,14 @@ from docweave.operators.state import current_tables
 from docweave.plans.views import (
     CUSTOMER_VIEW_TABLES,
     DISH_VIEW_TABLES,
+    ORDER_CUSTOMER_FIELDS,
+    ORDER_RESTAURANT_FIELDS,
+    ORDER_VIEW_TABLES,
     RESTAURANT_VIEW_TABLES,
     customer_orders_view,
     customer_view,
     dish_view,
+    order_view,
     restaurant_view,
 )
 from docweave.schema import TABLES, Tables
@@ -101,11 +105,19 @@ RESTAURANT = ViewDeps(
      ("restaurant_review", "restaurant_id"), ("dish", "restaurant_id")),
     (),
 )
-VIEW_DEPS = {v.name: v for v in (CUSTOMER, CUSTOMER_ORDERS, DISH, RESTAURANT)}
+ORDER = ViewDeps(
+    "order", "food_order", order_view, tuple(ORDER_VIEW_TABLES), (),
+    (("customer_info", "food_order", "customer_id", "id"),
+     ("restaurant_info", "food_order", "restaurant_id", "id")),
+)
+VIEW_DEPS = {v.name: v for v in (CUSTOMER, CUSTOMER_ORDERS, DISH, RESTAURANT, ORDER)}
 
 
 # What a view shows of a changed lookup row, where that is not the whole row.
-EMBEDDED = {("customer", "dish"): ("name",), ("customer", "restaurant_info"): ("name",)}
+EMBEDDED = {
+    ("customer", "dish"): ("name",), ("customer", "restaurant_info"): ("name",),
+    ("order", "customer_info"): tuple(ORDER_CUSTOMER_FIELDS), ("order", "restaurant_info"): tuple(ORDER_RESTAURANT_FIELDS),
+}
 
 
 def affected_keys(deps: ViewDeps, changes: dict[str, DataFrame], current: Tables) -> DataFrame:
@@ -353,6 +365,11 @@ def restaurant_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain_views(spark, data_dir, ["restaurant"])["restaurant"]
 
 
+def order_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per order, with its customer and restaurant, kept current by the feed stream."""
+    return maintain_views(spark, data_dir, ["order"])["order"]
+
+
 def as_json_documents(view: str, df: DataFrame) -> DataFrame:
     """(view, id, doc) with the document as JSON text, NULLs written as null."""
     return df.select(F.lit(view).alias("view"), "id",
