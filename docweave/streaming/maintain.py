@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 
 from docweave.functions.documents import JSON_OPTIONS
 from docweave.operators.state import current_tables
+from docweave.plans.checks import compare_stores
 from docweave.plans.views import (
     CUSTOMER_VIEW_TABLES,
     DISH_VIEW_TABLES,
@@ -46,6 +47,7 @@ from docweave.plans.views import (
     ORDER_VIEW_TABLES,
     RESTAURANT_VIEW_TABLES,
     customer_orders_view,
+    current_state,
     customer_view,
     dish_view,
     order_view,
@@ -53,7 +55,7 @@ from docweave.plans.views import (
 )
 from docweave.schema import TABLES, Tables
 from docweave.session import new_work_dir
-from docweave.sinks import FOLD, KeyedStore, RecordLog, append_rows, batch_ids
+from docweave.sinks import FOLD, KeyedStore, RecordLog, append_rows, batch_ids, store_rows
 from docweave.sources import feed as feedlib
 from docweave.sources.tables import feed_stream, load_feed, load_feed_by_topic, load_tables
 from docweave.streaming.archive import archive_feed, archive_stream
@@ -365,6 +367,14 @@ def restaurant_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain_views(spark, data_dir, ["restaurant"])["restaurant"]
 
 
+def audit_customer_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whether each document of the maintained customer store equals the one built anew from the current tables."""
+    root = root or new_work_dir(spark, "audit")
+    maintained = maintain_views(spark, data_dir, ["customer"], os.path.join(root, "maintained"))["customer"]
+    rebuilt = store_rows(customer_view(current_state(spark, data_dir, CUSTOMER_VIEW_TABLES)), "customer", root=os.path.join(root, "rebuilt"))
+    return compare_stores(maintained, rebuilt)
+
+
 def order_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per order, with its customer and restaurant, kept current by the feed stream."""
     return maintain_views(spark, data_dir, ["order"])["order"]

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from docweave.plans.checks import check_domains, check_primary_keys, compare_documents
+from docweave.plans.checks import check_domains, check_primary_keys, compare_documents, compare_stores, range_digests
 from docweave.plans.reports import largest_documents
 from docweave.schema import TABLES, Tables
 from docweave.streaming.maintain import view_changelog
@@ -53,6 +53,19 @@ def test_documents_compared_and_logged(spark):
     assert sorted(log, key=repr) == sorted([(2, "-U", None), (2, "+U", []), (3, "-D", []), (4, "+I", ["c"])], key=repr)
 
 
+def test_stores_compared_by_ranges(spark):
+    schema = "id long, name string, city string, tags array<string>"
+    rows = [(i, f"n{i}", None, [str(i)]) for i in range(-20, 60)]
+    other = [r for r in rows if r[0] != 7] + [(100, "new", None, None)]
+    other[30] = (other[30][0], None, other[30][1], other[30][3])  # only the place of the NULL differs
+    stored, truth = spark.createDataFrame(rows, schema), spark.createDataFrame(other, schema)
+    for width in (1, 10, 1000):
+        assert found(compare_stores(stored, truth, width=width)) == found(compare_documents(stored, truth))
+    digests = [{r.range: r.digest for r in range_digests(df, "id", 10).collect()} for df in (stored, truth)]
+    assert {k for k in {*digests[0], *digests[1]} if digests[0].get(k) != digests[1].get(k)} == {0, 1, 10}
+    assert compare_stores(stored.limit(0), truth.limit(0)).count() == 0
+
+
 def test_largest_documents_break_ties_by_id(spark):
     customers = table(spark, "customer_info", *[{"id": i} for i in (1, 2, 3, 4)])
     orders = table(spark, "food_order", *[{"id": i, "customer_id": c} for i, c in enumerate([3, 3, 2, None, 9, 9, 9])])

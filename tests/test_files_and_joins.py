@@ -7,10 +7,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from docweave.functions.documents import encode_documents, pair_documents
 from docweave.operators.joins import interval_join
 from docweave.plans import learn, reports
 from docweave.plans.feed_jobs import capture_latency_quantiles
 from docweave.schema import TABLES
+from docweave.sinks import append_batch, tee
 from docweave.sources.files import PROTOTYPE_RECORDS, csv_load, json_source, strict_decode
 from docweave.sources.tables import load_feed, load_table
 
@@ -130,3 +132,24 @@ def test_quantiles_within_rank_error(spark, sf01):
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1, (rid, q, v)
     lat = capture_latency_quantiles(load_feed(spark, sf01)).collect()
     assert all(r.p50 <= r.p95 <= r.p99 for r in lat)
+
+
+def test_documents_as_json_text(spark):
+    rows = spark.createDataFrame([(7, None, 'say "hi"', ["a", None])], "id long, name string, text string, tags array<string>")
+    assert encode_documents(rows, "id").collect() == [(7, r'{"_id":7,"id":7,"name":null,"text":"say \"hi\"","tags":["a",null]}')]
+    pair = pair_documents(F.struct("id", "name"), F.struct("text"), pretty=False)
+    assert rows.select(pair).first()[0] == r'{"customer":{"id":7,"name":null},"addresses":{"text":"say \"hi\""}}'
+    lines = rows.select(pair_documents(F.struct("id"), F.struct("name"))).first()[0].splitlines()
+    assert [x.strip() for x in lines] == ['{', '"customer" : {', '"id" : 7', '},', '"addresses" : {', '"name" : null', '}', '}']
+
+
+def test_one_batch_feeds_several_sinks(spark, tmp_path):
+    seen = []
+    sinks = [append_batch(str(tmp_path / "a")), append_batch(str(tmp_path / "b"), "json"), lambda df, i: seen.append((i, df.is_cached))]
+    write = tee(*sinks)
+    for batch, rows in ((0, 5), (1, 3), (1, 2)):  # the last batch comes again with other rows
+        df = spark.range(rows)
+        write(df, batch)
+        assert not df.is_cached
+    assert seen == [(0, True), (1, True), (1, True)]
+    assert spark.read.parquet(str(tmp_path / "a")).count() == spark.read.json(str(tmp_path / "b")).count() == 7
