@@ -13,7 +13,7 @@ from docweave.plans import learn, reports
 from docweave.plans.feed_jobs import capture_latency_quantiles
 from docweave.schema import TABLES
 from docweave.sinks import append_batch, tee
-from docweave.sources.files import PROTOTYPE_RECORDS, csv_load, json_source, strict_decode
+from docweave.sources.files import PROTOTYPE_RECORDS, csv_load, decode_prototype_records, json_source, strict_decode
 from docweave.sources.tables import load_feed, load_table
 
 
@@ -66,6 +66,14 @@ def test_strict_decode(spark):
     assert out[3].d.reason == "malformed"
 
 
+def test_each_record_is_parsed_once(spark):
+    rows = [("customer", 1, '{"id": 1, "name": "n"}'), ("order", 2, '{"id": 2, "age": 3}'), ("address", 3, '{"id": "x"}'), ("other", 4, "{}")]
+    out = decode_prototype_records(spark.createDataFrame(rows, "type string, id long, value string"))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == len(PROTOTYPE_RECORDS)
+    got = {r.id: tuple(r)[2:5] for r in out.collect()}
+    assert got == {1: ("accepted", None, None), 2: ("rejected", "unknown_field", ["age"]), 3: ("rejected", "bad_value", None), 4: (None, None, None)}
+
+
 def test_interval_join_bounds_are_exclusive(spark):
     t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     left = spark.createDataFrame([(1, t0)], "k long, lt timestamp")
