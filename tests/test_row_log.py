@@ -97,6 +97,16 @@ def test_a_change_reads_only_its_partitions(spark, exports, tmp_path):
     assert written == [f"_part={customer.id % 16}"]
 
 
+def test_a_copy_of_a_table_holds_what_is_read_there(spark, exports, tmp_path):
+    m = maintain.ViewMaintenance(spark, str(tmp_path), exports, [maintain.CUSTOMER], partitions=8)
+    m.bootstrap()
+    reviews = m.tables["reviews_dish"]
+    assert reviews.rows("dish_id").columns == ["id", "dish_id", "customer_id"]
+    stored = spark.read.parquet(os.path.join(reviews.folder, "batch=-1"))
+    texts = {r["_by"]: r["texts"] for r in stored.groupBy("_by").agg(F.count("description").alias("texts")).collect()}
+    assert texts["customer_id"] > 0 and texts["id"] == texts["dish_id"] == 0
+
+
 def test_folds_keep_what_readers_see(spark, tmp_path):
     row = "id long, v string"
     store = KeyedStore(spark, str(tmp_path / "s"), partitions=4)
