@@ -23,6 +23,18 @@ def test_licence_notices(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_licences_among_other_words(spark):
+    # Made-up notices in running text, and every full text within a longer one.
+    texts = ["Copyright (c) 2020 Jane Doe. Released under the MIT License.", "the parser, which is licensed under CC BY-SA 4.0 and was then changed by us",
+             "one\nReleased under\nthe MIT License\ntwo", "Licensed under CC BY 4.0. Other parts are licensed under CC BY-NC 4.0, see there."]
+    full = [(name, text) for name, text in TEMPLATES if len(text) > 1000]
+    docs = documents(spark, [*texts, *[f"My notes\n\nsome words {text} and more words.\n\nThe end" for _, text in full]])
+    got = sorted((r.doc_id, r.license) for r in scan_licenses(docs).collect())
+    assert got[:5] == [(0, "MIT"), (1, "CC-BY-SA-4.0"), (2, "MIT"), (3, "CC-BY-4.0"), (3, "CC-BY-NC-4.0")]
+    assert got[5:] == [(len(texts) + i, name) for i, (name, _) in enumerate(full)]
+    assert {"AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "LGPL-2.1", "Unlicense"} < {name for name, _ in full}
+
+
 def test_blocks_of_malformed_pages():
     page = "<p>a<br>b &amp; c&nbsp;d<p>e <b>f</b>. <img src='a>b'> 1 < 2<DIV class='side-Bar x'>t<script>'<p>'</script><!-- u"
     assert [b.text for b in page_blocks(page)] == ["a b & c d", "e f. 1 < 2", "t"]
