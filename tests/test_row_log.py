@@ -171,3 +171,20 @@ def test_a_session_without_a_checkpoint_folder(sf001, tmp_path):
     )
     env = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYSPARK_SUBMIT_ARGS": "pyspark-shell"}
     subprocess.run([sys.executable, "-c", code], check=True, env=env, timeout=300)
+
+
+def test_plans_of_a_batch_begin_at_what_earlier_steps_stored(spark, exports, tmp_path, monkeypatch):
+    m = maintain.ViewMaintenance(spark, str(tmp_path), exports, [maintain.CUSTOMER_ORDERS], partitions=8)
+    m.bootstrap()
+    plans, write = [], KeyedStore.write
+
+    def noted(store, rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(store, rows, *args, **kwargs)
+
+    monkeypatch.setattr(KeyedStore, "write", noted)
+    customer = exports["customer_info"].orderBy("id").first()
+    m.process(feed_of(spark, [change("customer_info", 0, "u", wire(customer), wire(customer, first_name="N"))]), 0)
+    assert len(plans) == 1 and "InMemoryTableScan" not in plans[0]
+    assert os.listdir(tmp_path / "work") == []
+    assert m.stores["customer_orders"].read().where(F.col("id") == customer.id).first().first_name == "N"
