@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from docweave.plans.checks import check_domains, check_primary_keys, compare_documents, compare_stores, range_digests
+from docweave.plans.checks import check_domains, check_primary_keys, compare_documents, compare_stores, current_foreign_key_gaps, range_digests
 from docweave.plans.reports import largest_documents
 from docweave.schema import TABLES, Tables
 from docweave.streaming.maintain import view_changelog
@@ -72,3 +72,16 @@ def test_largest_documents_break_ties_by_id(spark):
     addresses = table(spark, "customer_address", {"id": 1, "customer_id": 2})
     top = largest_documents(customers, {"food_order": orders, "customer_address": addresses}, k=3)
     assert found(top) == [(1, 2, 2, 1), (2, 3, 2, 2), (3, 1, 0, 0)]
+
+
+def test_missing_parents_of_all_foreign_keys_take_one_join(spark):
+    exports = Tables({
+        "customer_info": table(spark, "customer_info", {"id": 1}, {"id": 2}),
+        "food_order": table(spark, "food_order", {"id": 10, "customer_id": 1}, {"id": 11, "customer_id": 2}, {"id": 12, "customer_id": 2},
+                            {"id": 13, "customer_id": 3, "restaurant_id": 7}, {"id": 14}),
+    })
+    feed = feed_df(spark, [record("customer", 0, envelope("d", before={"id": 2}))])
+    gaps = current_foreign_key_gaps(exports, feed)
+    assert found(gaps) == [("food_order", "customer_id", 11, 2, True), ("food_order", "customer_id", 12, 2, True),
+                           ("food_order", "customer_id", 13, 3, False), ("food_order", "restaurant_id", 13, 7, False)]
+    assert gaps._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
