@@ -6,9 +6,13 @@ collected to the driver and no job enumerates all customer-item pairs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docweave.session import new_work_dir
+from docweave.sinks import set_down
 from docweave.sources.tables import load_table
 
 
@@ -85,32 +89,40 @@ def recommend_dishes(customers: DataFrame, dishes: DataFrame, reviews: DataFrame
     there plus dish reviews there) times the dish's shrunken mean rating.
     Within one restaurant the ranking follows the dish score, so the best
     ``k`` unreviewed dishes of a restaurant lie among its top ``k + m``,
-    where ``m`` is how many of its dishes the customer reviewed.  Each customer's
-    row asks for those positions only, so the join gives just the candidates, dealt
-    out by restaurant and position, and the result equals ranking every dish.
+    where ``m`` is how many of its dishes the customer reviewed.  Menus are cut
+    into lists of ``k`` dishes in that order, and a customer's row asks for the first of
+    them only.  The best ``k`` dishes of all lie in the ``k`` lists with the best first dish, so
+    single dishes are ranked from those lists alone, and the result equals ranking every dish.
     Customers without any activity get the best-rated dishes of all.
     """
-    scores = dish_scores(dishes, reviews)
-    ranked = scores.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("restaurant_id").orderBy(F.desc("dish_score"), "dish_id")))
+    work = new_work_dir(customers.sparkSession, "recommendations")
+    scores = set_down(dish_scores(dishes, reviews), os.path.join(work, "scores"))
+    position = F.row_number().over(Window.partitionBy("restaurant_id").orderBy(F.desc("dish_score"), "dish_id"))
+    menus = (scores.withColumn("_list", F.floor((position - 1) / k).cast("int")).groupBy("restaurant_id", "_list")
+             .agg(F.collect_list(F.struct("dish_id", "dish_score")).alias("_menu")))
     reviewed = (reviews.where(F.col("customer_id").isNotNull() & F.col("dish_id").isNotNull())
                 .select("customer_id", "dish_id").distinct())
     reviewed_at = reviewed.join(scores.select("dish_id", "restaurant_id"), "dish_id")
     activity = (
         orders.where(F.col("customer_id").isNotNull() & F.col("restaurant_id").isNotNull())
-        .select("customer_id", "restaurant_id", F.lit(0).alias("_rev"))
-        .unionByName(reviewed_at.select("customer_id", "restaurant_id", F.lit(1).alias("_rev")))
+        .select("customer_id", "restaurant_id", F.lit(None).cast("bigint").alias("_seen"))
+        .unionByName(reviewed_at.select("customer_id", "restaurant_id", F.col("dish_id").alias("_seen")))
         .groupBy("customer_id", "restaurant_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_rev").alias("_m"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count("_seen").alias("_m"), F.collect_set("_seen").alias("_seen"))
     )
     activity = activity.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    activity = set_down(activity, os.path.join(work, "activity"))
     totals = activity.groupBy("customer_id").agg(F.sum("_n").alias("_total"))
     affinity = activity.join(totals, "customer_id").withColumn("affinity", F.col("_n") / F.col("_total"))
-    wanted = affinity.withColumn("_pos", F.explode(F.sequence(F.lit(1), (F.col("_m") + k).cast("int"))))
-    cands = wanted.join(ranked, ["restaurant_id", "_pos"])
-    cands = cands.join(reviewed, ["customer_id", "dish_id"], "left_anti")
-    scored = cands.select("customer_id", "dish_id", "restaurant_id",
-                          (F.col("affinity") * F.col("dish_score")).alias("score"))
+    wanted = affinity.withColumn("_list", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") + k - 1) / k).cast("int"))))
+    unseen = F.filter("_menu", lambda d: ~F.coalesce(F.array_contains("_seen", d["dish_id"]), F.lit(False)))
+    # Negative scores, so that the smallest element is the one that ranks first.
+    offers = F.transform(unseen, lambda d: F.struct((-F.col("affinity") * d["dish_score"]).alias("_cost"), d["dish_id"].alias("dish_id")))
+    lists = wanted.join(menus, ["restaurant_id", "_list"]).select("customer_id", "restaurant_id", offers.alias("_offers")).where(F.size("_offers") > 0)
+    first = Window.partitionBy("customer_id").orderBy(F.array_min("_offers"))
+    lists = lists.withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") <= k)
+    scored = lists.select("customer_id", "restaurant_id", F.inline("_offers")).select(
+        "customer_id", "dish_id", "restaurant_id", (-F.col("_cost")).alias("score"))
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), "dish_id")
     best = scores.orderBy(F.desc("dish_score"), "dish_id").limit(k)
     best = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("dish_score"), "dish_id")))  # k rows

@@ -125,6 +125,16 @@ def test_recommendations_equal_ranking_every_dish(spark):
     assert [got[(3, i)] for i in (1, 2, 3)] == [d for _, d in sorted((-s, d) for d, (_, s) in scores.items())[:3]]
 
 
+def test_recommendations_go_on_after_a_list_of_seen_dishes(spark):
+    dishes = spark.createDataFrame([(d, 1) for d in range(1, 8)], "id bigint, restaurant_id bigint")
+    reviews = spark.createDataFrame([(1, d, 10 - d) for d in range(1, 5)] + [(2, d, 10 - d) for d in range(1, 8)], "customer_id bigint, dish_id bigint, rating int")
+    best = learn.recommend_dishes(spark.createDataFrame([(1,)], "id bigint"), dishes, reviews,
+                                  spark.createDataFrame([], "customer_id bigint, restaurant_id bigint"), k=2)
+    assert [(r.rank, r.dish_id) for r in best.orderBy("rank").collect()] == [(1, 5), (2, 6)]
+    # Seen dishes leave the lists before single dishes are dealt out by customer.
+    assert not [line for line in best._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftAnti" in line and "dish_id" in line]
+
+
 def test_quantiles_within_rank_error(spark, sf01):
     orders = load_table(spark, sf01, "food_order")
     got = {r.restaurant_id: r for r in reports.order_amount_quantiles(orders).collect()}
