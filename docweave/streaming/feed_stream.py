@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.functions.arrays import bit_is_set
 from docweave.session import new_work_dir
 from docweave.sinks import batch_ids
 from docweave.sources import feed as feedlib
@@ -37,9 +38,7 @@ def offset_blocks(records: DataFrame) -> DataFrame:
 def without_seen(records: DataFrame, blocks: DataFrame) -> DataFrame:
     """``records`` whose offsets are not set in ``blocks``, which may hold several bitmaps of a block."""
     merged = blocks.groupBy(*BLOCK).agg(F.bitmap_or_agg("seen").alias("_seen"))
-    position = F.bitmap_bit_position("offset")
-    byte = F.conv(F.hex(F.substring("_seen", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
-    counted = F.getbit(byte, (position % 8).cast("int")) == 1
+    counted = bit_is_set(F.col("_seen"), F.bitmap_bit_position("offset"))
     joined = records.withColumn("block", F.bitmap_bucket_number("offset")).join(merged, BLOCK, "left")
     return joined.where(F.col("_seen").isNull() | ~counted).select(*records.columns)
 
