@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from docweave.operators.state import current_tables
 from docweave.plans.views import CUSTOMER_VIEW_TABLES, customer_view
 from docweave.schema import TABLES
-from docweave.sinks import FOLD, KeyedStore, RecordLog, batch_ids
+from docweave.sinks import FOLD, KeyedStore, RecordLog, batch_ids, with_keys, without_keys
 from docweave.sources.tables import FEED_SCHEMA, feed_stream, load_feed, load_tables
 from docweave.streaming import maintain
 from docweave.streaming.archive import archive_feed, archive_stream
@@ -97,6 +97,34 @@ def test_a_change_reads_only_its_partitions(spark, exports, tmp_path):
     assert written == [f"_part={customer.id % 16}"]
 
 
+def test_documents_are_looked_up_without_moving_tables(spark, exports, tmp_path):
+    m = maintain.ViewMaintenance(spark, str(tmp_path), exports, [maintain.CUSTOMER], partitions=8)
+    m.bootstrap()
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to send around
+    try:
+        cut = m.cut(maintain.CUSTOMER, exports["customer_info"].select("id"))
+        plans = {t: cut[t]._jdf.queryExecution().executedPlan().toString() for t in ("customer_info", "food_order", "reviews_dish", "dish")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert not [t for t, plan in plans.items() if "SortMergeJoin" in plan]
+
+
+@pytest.mark.parametrize("in_blocks", [True, False])
+def test_rows_are_chosen_by_key(spark, in_blocks):
+    rows = spark.createDataFrame([(1,), (1,), (2,), (-3,), (0,), (70_000,), (None,)], "k long")
+
+    def left(df):
+        return sorted((r.k for r in df.collect()), key=str)
+
+    some = spark.createDataFrame([(1,), (-3,), (70_000,), (5,), (5,)], "k long")
+    assert left(with_keys(rows, "k", some, in_blocks)) == [-3, 1, 1, 70_000]
+    assert left(without_keys(rows, some, in_blocks)) == [0, 2, None]
+    null = some.unionByName(spark.createDataFrame([(None,)], "k long"))
+    assert left(with_keys(rows, "k", null, in_blocks)) == [-3, 1, 1, 70_000]
+    assert left(without_keys(rows, null, in_blocks)) == [0, 2]
+
+
 def test_a_copy_of_a_table_holds_what_is_read_there(spark, exports, tmp_path):
     m = maintain.ViewMaintenance(spark, str(tmp_path), exports, [maintain.CUSTOMER], partitions=8)
     m.bootstrap()
