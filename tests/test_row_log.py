@@ -125,6 +125,21 @@ def test_rows_are_chosen_by_key(spark, in_blocks):
     assert left(without_keys(rows, null, in_blocks)) == [0, 2]
 
 
+def test_a_topic_gets_few_files(spark, sf001, tmp_path):
+    feed = load_feed(spark, sf001).repartition(6)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged, "true")
+    spark.conf.set(merged, "false")  # as with so many records that every task has enough
+    try:
+        log = RecordLog(spark, str(tmp_path / "log"), FEED_SCHEMA)
+        log.append(feed.unionByName(feed), 0)
+    finally:
+        spark.conf.set(merged, before)
+    files = [str(f.parent) for f in tmp_path.glob("log/**/*.parquet")]
+    assert files and len(files) == len(set(files))
+    assert log.read().count() == feed.select("topic", "partition", "offset").distinct().count()
+
+
 def test_a_copy_of_a_table_holds_what_is_read_there(spark, exports, tmp_path):
     m = maintain.ViewMaintenance(spark, str(tmp_path), exports, [maintain.CUSTOMER], partitions=8)
     m.bootstrap()
